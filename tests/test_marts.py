@@ -1,0 +1,6 @@
+from feira.plans import marts, reference_sql
+from tests.compare import assert_same_rows
+
+
+def test_daily_sales_matches_sql(spark, sf001):
+    assert_same_rows(marts.daily_sales_job(spark, sf001), reference_sql.load("daily_sales"), sf001)
