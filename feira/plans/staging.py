@@ -25,7 +25,7 @@ def newest_customers(clientes: DataFrame) -> DataFrame:
     return dedup_latest(clientes, ["cliente_id"], ["_ingestion_date", "data_cadastro"])
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean customer columns: trimmed text, lower email, upper state, typed date."""
     return raw.select(
         "cliente_id",
@@ -36,6 +36,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         clean_text("estado", "upper").alias("estado"),
         parse_utc_date("data_cadastro").alias("data_cadastro"),
         fill_label(clean_text("segmento"), "nao_informado").alias("segmento"),
+        *keep,
     )
 
 
@@ -47,13 +48,14 @@ def newest_products(produtos: DataFrame) -> DataFrame:
     return dedup_latest(produtos, ["produto_id"], ["_ingestion_date"])
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         "produto_id",
         clean_text("nome_produto").alias("nome_produto"),
         clean_text("categoria").alias("categoria"),
         parse_locale_amount("preco_tabela").alias("preco_tabela"),
         parse_flag("ativo").alias("ativo"),
+        *keep,
     )
 
 
