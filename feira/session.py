@@ -39,9 +39,18 @@ def build_session(master: str | None = None, app_name: str = "feira",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; dates of timestamps are UTC calendar days."""
+    """Pin the session time zone to UTC and, in local mode, list files on the driver.
+
+    Dates of timestamps are UTC calendar days.  Spark lists tables with more than a few dozen
+    partition folders through a distributed job, which on a cluster spreads the load over the
+    file system but in local mode only adds hundreds of scheduling round trips; there the
+    listing stays on the driver.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(key, "32") == "32":
+        spark.conf.set(key, "100000")
 
 
 def work_dir(spark: SparkSession) -> str:
