@@ -54,6 +54,7 @@ class StagedItems:
                                  cluster_by=["cliente_id", "produto_id"])
 
     def current(self) -> DataFrame | None:
+        """The table as of now; re-read it after a later merge (merges rewrite files in place)."""
         df = self.items.read()
         return df.select(*STAGED_ITEM_COLUMNS) if df is not None else None
 
