@@ -10,20 +10,26 @@ from feira.plans import staging
 from feira.plans.analytics import item_categories
 from feira.sources.raw import read_table
 
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2**14) = 0.8%.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_distinct_counts(itens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of distinct products and customers per item day.
+def approx_daily_distinct_counts(itens: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HLL sketch estimates of distinct products and customers per item day.
 
-    Each task keeps one small sketch per day, so the full history costs one pass and a tiny
-    shuffle; at ``rsd=0.01`` an estimate is within 5% with overwhelming probability.
+    Each task keeps one small mergeable sketch per day, so the full history costs one pass and
+    a tiny shuffle.  The sketches hold exact hash lists while a day is small and switch to HLL
+    registers as it grows, so small days are exact and large ones stay within about 0.8%
+    (5% is more than six standard errors).
     """
     day = F.to_date(parse_utc_timestamp("data_item")).alias("data")
-    return (itens.groupBy(day)
-            .agg(F.approx_count_distinct("produto_id", rsd).cast("double").alias("produtos_aprox"),
-                 F.approx_count_distinct("cliente_id", rsd).cast("double").alias("clientes_aprox")))
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+    return itens.groupBy(day).agg(estimate("produto_id").alias("produtos_aprox"),
+                                  estimate("cliente_id").alias("clientes_aprox"))
 
 
 def approx_unit_price_quantiles(itens: DataFrame, products: DataFrame,
