@@ -22,7 +22,7 @@ from feira.functions.text import _col, utrim
 DECIMAL = "decimal(38,9)"
 
 # Date optionally followed by 'T' or one space and a time with an optional fraction.
-_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d+)?))?\z"
+_TS = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?\z"
 _DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 # A price token in page text: 1 to 3 digits, optional thousands groups, 2 decimals.
@@ -41,21 +41,14 @@ FALSE_WORDS = ("0", "n", "nao", "não", "false")
 def parse_utc_timestamp(c: Column | str) -> Column:
     """UTC timestamp from 'YYYY-MM-DD[( |T)HH:MM:SS[.f]]' after trimming; NULL otherwise.
 
-    A bare date is midnight.  Impossible dates or times give NULL.
+    A bare date is midnight.  Impossible dates or times give NULL; fractions beyond
+    microseconds are truncated.  One regex guards the shape; the parse itself is Spark's
+    strict datetime parser in the session zone (UTC).
     """
     t = utrim(c)
-
-    def part(i: int, dtype: str) -> Column:
-        return F.regexp_extract(t, _TS, i).try_cast(dtype)
-
-    has_time = F.regexp_extract(t, _TS, 4) != ""
-    ts = F.try_make_timestamp(
-        part(1, "int"), part(2, "int"), part(3, "int"),
-        F.when(has_time, part(4, "int")).otherwise(F.lit(0)),
-        F.when(has_time, part(5, "int")).otherwise(F.lit(0)),
-        F.when(has_time, part(6, "decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)")),
-        F.lit("UTC"),
-    )
+    norm = F.substring(F.translate(t, "T", " "), 1, 26)
+    ts = F.coalesce(F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
+                    F.try_to_timestamp(norm, F.lit("yyyy-MM-dd")))
     return F.when(t.rlike(_TS), ts)
 
 

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (spaces, tabs, no-break spaces, ideographic space...).
-# Spark's own trim removes only ASCII spaces, which leaves tabs and no-break spaces behind.
-_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# The Unicode white space characters (Java's and Python's white space set): tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.  Spark's one-argument trim removes only ASCII
+# spaces; trimming this character set keeps the work a plain scan instead of a regex.
+UNICODE_SPACES = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -16,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def clean_text(c: Column | str, case: str | None = None) -> Column:

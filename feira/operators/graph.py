@@ -26,9 +26,9 @@ def connected_components(links: DataFrame, node: str = "node", identifier: str =
         ident_label = (edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("label")))
         new = (edges.join(ident_label, "ident").groupBy("node").agg(F.min("label").alias("label")))
         new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") < F.col("old")).limit(1).count()
+        settled = new.join(labels.withColumnRenamed("label", "old"), "node") \
+            .where(F.col("label") < F.col("old")).isEmpty()
         labels = new
-        if changed == 0:
+        if settled:
             break
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

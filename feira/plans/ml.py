@@ -77,7 +77,7 @@ def apply_category_model(model, offers: DataFrame) -> DataFrame:
 def labelled_offers(offers: DataFrame, products: DataFrame) -> DataFrame:
     canon = canonical_categories(offers, products)
     keyed = offers.withColumn("key", fold(clean_text("categoria")))
-    return keyed.join(F.broadcast(canon), "key", "left").drop("key")
+    return keyed.join(canon, "key", "left").drop("key")
 
 
 def predict_offer_category(offers: DataFrame, products: DataFrame) -> DataFrame:

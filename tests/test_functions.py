@@ -73,12 +73,13 @@ def test_clean_text_strips_unicode_space(spark):
 def test_timestamps(spark):
     values = ["2024-01-02 03:04:05", "2024-01-02T03:04:05", " 2024-01-02 03:04:05.123456 ",
               "2024-01-02", "02/01/2024 03:04", "0000-00-00 00:00:00", "2026-02-30 10:00:00",
-              "ontem", "", None, "2024-01-02 03:04", "2024-01-02  03:04:05"]
+              "ontem", "", None, "2024-01-02 03:04", "2024-01-02  03:04:05",
+              "2024-01-02 03:04:05.1234567", "2024-01-02 24:00:00"]
     got = evaluate(spark, values, parse_utc_timestamp)
     utc = dt.timezone.utc
     want = [dt.datetime(2024, 1, 2, 3, 4, 5), dt.datetime(2024, 1, 2, 3, 4, 5),
             dt.datetime(2024, 1, 2, 3, 4, 5, 123456), dt.datetime(2024, 1, 2), None, None, None,
-            None, None, None, None, None]
+            None, None, None, None, None, dt.datetime(2024, 1, 2, 3, 4, 5, 123456), None]
     assert [g.replace(tzinfo=None) if g else None for g in got] == want
     day = evaluate(spark, ["2024-01-02 23:59:59"], lambda c: F.to_date(parse_utc_timestamp(c)))
     assert day == [dt.date(2024, 1, 2)]
