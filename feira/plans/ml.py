@@ -105,24 +105,28 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> Data
 
     Prefix filtering: tokens are ordered by global frequency (rarest first); two sets whose
     similarity reaches the threshold must share a token within their first
-    ``|x| - ceil(t |x|) + 1`` tokens, so candidates come only from rare prefix tokens and are
-    then verified on the full sets.  No candidate is capped or dropped.
+    ``|x| - ceil(t |x|) + 1`` tokens, so candidates come only from rare prefix tokens; pairs
+    whose sizes cannot reach the threshold are skipped, and the rest are verified on the full
+    sets.  Every pair at or above the threshold is found; none is capped or dropped.
     Inputs: (id, tokens array).  Output: lid, rid, similarity.
     """
     freq = (left.select(F.explode("tokens").alias("t"))
             .unionByName(right.select(F.explode("tokens").alias("t")))
             .groupBy("t").agg(F.count(F.lit(1)).alias("f")))
 
-    def prefixes(side: DataFrame, id_name: str) -> DataFrame:
-        exploded = side.select(F.col("id").alias(id_name), "tokens",
+    def prefixes(side: DataFrame, id_name: str, size_name: str) -> DataFrame:
+        exploded = side.select(F.col("id").alias(id_name), F.size("tokens").alias(size_name),
                                F.explode("tokens").alias("t")).join(freq, "t")
         w = Window.partitionBy(id_name).orderBy("f", "t")
-        size = F.size("tokens")
-        keep = size - F.ceil(F.lit(threshold) * size) + 1
+        keep = F.col(size_name) - F.ceil(F.lit(threshold) * F.col(size_name)) + 1
         return (exploded.withColumn("pos", F.row_number().over(w))
-                .where(F.col("pos") <= keep).select(id_name, "t"))
+                .where(F.col("pos") <= keep).select(id_name, size_name, "t"))
 
-    candidates = prefixes(left, "lid").join(prefixes(right, "rid"), "t").select("lid", "rid").distinct()
+    # Sets can only reach the threshold when t|x| <= |y| <= |x|/t (length filter).
+    sizes_fit = ((F.col("rn") >= F.lit(threshold) * F.col("ln"))
+                 & (F.col("ln") >= F.lit(threshold) * F.col("rn")))
+    candidates = (prefixes(left, "lid", "ln").join(prefixes(right, "rid", "rn"), "t")
+                  .where(sizes_fit).select("lid", "rid").distinct())
     lt = left.select(F.col("id").alias("lid"), F.col("tokens").alias("lt"))
     rt = right.select(F.col("id").alias("rid"), F.col("tokens").alias("rt"))
     inter = F.size(F.array_intersect("lt", "rt"))

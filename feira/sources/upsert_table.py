@@ -3,8 +3,9 @@
 ``upsert(batch)`` replaces every row whose key appears in the batch (a key may own several rows,
 for example all orders of one API page) and inserts the rest.  Only the partitions the batch
 touches are rewritten: the partitions of the batch rows and those where its keys lived before.
-Their new content is written to a scratch folder first, then swapped in with a dynamic
-partition overwrite, so the table is never read and overwritten by the same job.  Replaying a
+Their new content is first written to a scratch folder under ``spark.checkpoint.dir`` (plain
+files, lineage cut), then swapped in with a dynamic partition overwrite, so the table is never
+read and overwritten by the same job and a lost executor never recomputes from replaced files.  Replaying a
 batch (after a restart) writes the same content again, so upserts are idempotent.
 """
 
@@ -76,8 +77,8 @@ class UpsertTable:
             scope = scope | col.isNull()
         content = table.where(scope).join(keys, self.keys, "left_anti").unionByName(batch)
         scratch = f"{work_dir(self.spark)}/feira/scratch/{uuid.uuid4().hex}"
-        self._write(content, scratch, dynamic=False)
-        content = self.spark.read.schema(self.schema).parquet(scratch).select(*self.schema.fieldNames())
+        content.write.parquet(scratch)
+        content = self.spark.read.schema(self.schema).parquet(scratch)
         self._write(content, self.path, dynamic=True)
         kept = {r[0] for r in content.select(self.partition).distinct().collect()}
         for emptied in set(touched) - kept:
