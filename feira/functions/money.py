@@ -30,10 +30,10 @@ def round_money(c: Column | str, places: int = 2) -> Column:
 
 def safe_ratio(numerator: Column | str, denominator: Column | str, places: int = 2,
                percent: bool = False) -> Column:
-    """numerator / denominator rounded half away from zero; NULL for a zero or NULL divisor.
+    """numerator / denominator (times 100 for a percentage), rounded half away from zero.
 
-    Decimal operands are divided at 18 places so that the single final rounding is exact for
-    any realistic magnitude; double operands divide as doubles.
+    NULL for a zero or NULL divisor.  Operands divide as given (doubles as doubles); for an
+    exact decimal quotient use ``decimal_ratio``.
     """
     num, den = _col(numerator), _col(denominator)
     ratio = F.try_divide(num, den)

@@ -95,10 +95,6 @@ def failed_models(report: DataFrame, models: list[str]) -> set[str]:
     return failed
 
 
-class _ModelSet(dict):
-    """Models by name; row checks of a missing model are skipped."""
-
-
 def _row_checks(model: str, df: DataFrame | None, items: list[tuple[str, str, str, F.Column]]):
     if df is None:
         return None
@@ -109,7 +105,6 @@ def _row_checks(model: str, df: DataFrame | None, items: list[tuple[str, str, st
 def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     """One row per data test of the models present: check, severity, passed, observed."""
     frames = []
-    models = _ModelSet(models)
 
     def unique(model, col):
         if model in models:

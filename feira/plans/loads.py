@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.schemas import ITENS_PEDIDO, PEDIDOS, PRECOS_CONCORRENTES
+from feira.schemas import PEDIDOS, PRECOS_CONCORRENTES
 from feira.session import new_run_dir, use_utc
 from feira.sources import api_pages, html_pages, sinks
 from feira.sources.raw import read_raw_day, read_table

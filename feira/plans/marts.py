@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions import fill_label, line_amount, round_money
+from feira.functions import fill_label, line_amount, round_money, safe_ratio
 from feira.functions.money import decimal_ratio
 from feira.plans import staging
 from feira.sources.raw import read_table
@@ -83,7 +83,7 @@ def category_means(products: DataFrame) -> DataFrame:
 
 def gap_percent(own: str, competitor: str) -> F.Column:
     """(own - competitor) / competitor x 100 to 2 places; NULL if a side is missing or 0."""
-    return F.round(F.try_divide(F.col(own) - F.col(competitor), F.col(competitor)) * 100, 2)
+    return safe_ratio(F.col(own) - F.col(competitor), F.col(competitor), percent=True)
 
 
 def category_price_gap(products: DataFrame, stg_precos: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feira.functions import line_amount
 from feira.plans import marts, staging
 from feira.plans.incremental import ITEM_DAY, StagedItems
 from feira.schemas import ITENS_PEDIDO

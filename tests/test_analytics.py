@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import line_amount
 from feira.operators.graph import connected_components
-from feira.plans import analytics, approx, identity, marts, ml, staging
+from feira.plans import analytics, approx, identity, ml, staging
 from feira.sources.raw import read_table
 
 
