@@ -25,13 +25,13 @@ from feira.schemas import DAILY_TABLES, RAW_SCHEMAS
 from feira.session import new_run_dir, use_utc
 from feira.sources import sinks
 from feira.sources.raw import read_table, table_exists
-from feira.sources.versions import VersionedTable
 
 ACCEPTED_STATUS = quality.ACCEPTED_STATUS
 
 
 def _persist(spark: SparkSession, df: DataFrame, root: str, name: str, version: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/{name}").write(df, version)
+    """Publish a model as a new version of its table, also registered as a view."""
+    return sinks.materialize(spark, df, name, f"{root}/{name}", version)
 
 
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], lake: str, version: str,

@@ -97,14 +97,24 @@ def merge_new_days(spark: SparkSession, itens: DataFrame, root: str,
     return staged.current()
 
 
+def new_partitions(raw: DataFrame, mark: dt.date | None, inclusive: bool = False,
+                   column: str = "_ingestion_date") -> DataFrame:
+    """Raw rows after the high-water mark (at or after it when ``inclusive``).
+
+    The mark is a literal, so the filter prunes day partitions statically; an empty target
+    (no mark) takes every row.
+    """
+    if mark is None:
+        return raw
+    day = F.col(column)
+    return raw.where(day >= F.lit(mark)) if inclusive else raw.where(day > F.lit(mark))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, root: str,
                 inclusive: bool = False) -> DataFrame:
     """Merge one raw batch, keeping only rows above the mark (or at it when inclusive)."""
     staged = StagedItems(spark, root)
-    mark = staged.high_water_mark()
-    if mark is not None:
-        cond = (F.col("_ingestion_date") >= F.lit(mark)) if inclusive else (F.col("_ingestion_date") > F.lit(mark))
-        batch = batch.where(cond)
+    batch = new_partitions(batch, staged.high_water_mark(), inclusive)
     day = batch.agg(F.max("_ingestion_date")).first()[0]
     if day is None:
         return staged.current()
