@@ -276,3 +276,26 @@ def mart_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_as_of_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_as_of_day(read_table(spark, tables_dir, "itens_pedido"))
+
+
+def cohort_retention(items: DataFrame) -> DataFrame:
+    """Customers by first-purchase month and how many buy again N months later.
+
+    Per (customer, month) activity is reduced first, so even the largest account contributes
+    one row per month before anything is joined or counted.
+    """
+    active = (items.where(F.col("cliente_id").isNotNull() & F.col("data_item").isNotNull())
+              .select("cliente_id", month_of("data_item").alias("month")).distinct())
+    first = active.groupBy("cliente_id").agg(F.min("month").alias("cohort_month"))
+    offsets = active.join(first, "cliente_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    size = counts.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_customers"))
+    return (counts.join(size, "cohort_month")
+            .select("cohort_month", "months_since", "customers", "cohort_customers",
+                    (F.col("customers") / F.col("cohort_customers")).alias("retention")))
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_retention(_items(spark, tables_dir))

@@ -186,3 +186,17 @@ def test_forecast_beats_mean_baseline_on_held_out_weeks(spark):
         model_err += abs(pred - actual).sum()
         base_err += abs(baseline - actual).sum()
     assert model_err <= 1.1 * base_err
+
+
+def test_cohort_retention_matches_pandas(spark):
+    items = staging.stage_items(read_table(spark, tables("sf0.01"), "itens_pedido"))
+    got = {(r.cohort_month, r.months_since): (r.customers, r.cohort_customers)
+           for r in analytics.cohort_retention(items).collect()}
+    pdf = items.where("cliente_id is not null and data_item is not null").select(
+        "cliente_id", F.trunc(F.to_date("data_item"), "month").alias("m")).toPandas().drop_duplicates()
+    first = pdf.groupby("cliente_id")["m"].min().rename("c")
+    pdf = pdf.join(first, on="cliente_id")
+    pdf["k"] = [(m.year - c.year) * 12 + m.month - c.month for m, c in zip(pdf["m"], pdf["c"])]
+    counts = pdf.groupby(["c", "k"]).size()
+    want = {(c, int(k)): (int(n), int(counts[(c, 0)])) for (c, k), n in counts.items()}
+    assert got == want
