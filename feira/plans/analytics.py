@@ -286,13 +286,13 @@ def cohort_retention(items: DataFrame) -> DataFrame:
     """
     active = (items.where(F.col("cliente_id").isNotNull() & F.col("data_item").isNotNull())
               .select("cliente_id", month_of("data_item").alias("month")).distinct())
-    first = active.groupBy("cliente_id").agg(F.min("month").alias("cohort_month"))
-    offsets = active.join(first, "cliente_id").select(
+    first = F.min("month").over(Window.partitionBy("cliente_id"))
+    offsets = active.withColumn("cohort_month", first).select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
     counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
-    size = counts.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("customers").alias("cohort_customers"))
-    return (counts.join(size, "cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_customers", size)
             .select("cohort_month", "months_since", "customers", "cohort_customers",
                     (F.col("customers") / F.col("cohort_customers")).alias("retention")))
 
