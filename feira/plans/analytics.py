@@ -128,15 +128,17 @@ def order_status_transitions(pedidos: DataFrame) -> DataFrame:
     """Orders by (previous status, status) between consecutive ingestion days."""
     daily = dedup_latest(pedidos, ["pedido_id", "_ingestion_date"], ["updated_at"]).select(
         "pedido_id", F.col("_ingestion_date").alias("day"), clean_text("status", "lower").alias("status"))
+    # One row per ingestion day: bounded by the calendar, so it is broadcast.
     days = (pedidos.select(F.col("_ingestion_date").alias("day")).distinct()
             .withColumn("prev_day", F.lag("day").over(Window.orderBy("day"))))
-    cur = daily.join(F.broadcast(days), "day").where(F.col("prev_day").isNotNull())
-    prev = daily.select("pedido_id", F.col("day").alias("prev_day"),
-                        F.col("status").alias("from_status"), F.lit(True).alias("_seen"))
-    moved = cur.join(prev, ["pedido_id", "prev_day"], "left").select(
-        F.col("day").alias("ingestion_date"),
-        F.when(F.col("_seen").isNull(), F.lit("novo")).otherwise(F.col("from_status")).alias("from_status"),
-        F.col("status").alias("to_status"))
+    w = Window.partitionBy("pedido_id").orderBy("day")
+    seen = daily.select("pedido_id", "day", "status", F.lag("day").over(w).alias("last_day"),
+                        F.lag("status").over(w).alias("last_status"))
+    moved = (seen.join(F.broadcast(days), "day").where(F.col("prev_day").isNotNull())
+             .select(F.col("day").alias("ingestion_date"),
+                     F.when(F.col("last_day") == F.col("prev_day"), F.col("last_status"))
+                     .when(F.lit(True), F.lit("novo")).alias("from_status"),
+                     F.col("status").alias("to_status")))
     return (moved.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("ingestion_date", "from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("pedidos")))
@@ -188,16 +190,18 @@ def revenue_as_of_day(itens: DataFrame) -> DataFrame:
         "_ingestion_date", F.lead("_ingestion_date").over(w).alias("_until"),
         month_of("data_item").alias("month"), "quantidade",
         line_amount("quantidade", "valor_unitario").alias("amount"))
-    plus = versions.select(F.col("_ingestion_date").alias("day"), "month", F.lit(1).alias("d_items"),
-                           F.col("quantidade").alias("d_units"), F.col("amount").alias("d_amount"),
-                           F.col("quantidade").isNotNull().cast("int").alias("d_nu"),
-                           F.col("amount").isNotNull().cast("int").alias("d_na"))
-    minus = versions.where(F.col("_until").isNotNull()).select(
-        F.col("_until").alias("day"), "month", F.lit(-1).alias("d_items"),
-        (-F.col("quantidade")).alias("d_units"), (-F.col("amount")).alias("d_amount"),
-        (-F.col("quantidade").isNotNull().cast("int")).alias("d_nu"),
-        (-F.col("amount").isNotNull().cast("int")).alias("d_na"))
-    deltas = (plus.unionByName(minus).groupBy("day", "month")
+    def delta(day, sign):
+        return F.struct(day.alias("day"), F.lit(sign).alias("d_items"),
+                        (F.col("quantidade") * sign).alias("d_units"),
+                        (F.col("amount") * sign).alias("d_amount"),
+                        (F.col("quantidade").isNotNull().cast("int") * sign).alias("d_nu"),
+                        (F.col("amount").isNotNull().cast("int") * sign).alias("d_na"))
+
+    # Each version adds itself on its day and removes itself on the next version's day.
+    changes = F.filter(F.array(delta(F.col("_ingestion_date"), 1), delta(F.col("_until"), -1)),
+                       lambda d: d["day"].isNotNull())
+    deltas = (versions.select("month", F.explode(changes).alias("d")).select("month", "d.*")
+              .groupBy("day", "month")
               .agg(*[F.sum(c).alias(c) for c in ("d_items", "d_units", "d_amount", "d_nu", "d_na")]))
     wm = Window.partitionBy("month").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = deltas.select(

@@ -43,12 +43,22 @@ def status_violations(stg_pedidos: DataFrame) -> DataFrame:
 
 
 def orphan_items(items: DataFrame, produtos: DataFrame, clientes: DataFrame) -> DataFrame:
-    """Items whose non-NULL product or customer key is unknown, one row per relation."""
-    prod = checks.relationship_violations(items, "produto_id", produtos).select(
-        "item_id", F.lit("produto").alias("relation"), F.col("produto_id").alias("missing_id"))
-    cust = checks.relationship_violations(items, "cliente_id", clientes).select(
-        "item_id", F.lit("cliente").alias("relation"), F.col("cliente_id").alias("missing_id"))
-    return prod.unionByName(cust)
+    """Items whose non-NULL product or customer key is unknown, one row per relation.
+
+    One pass over the items: left joins to the distinct known keys flag both relations.
+    """
+    def known(parent, key):
+        return (parent.select(key).where(F.col(key).isNotNull()).distinct()
+                .withColumn(f"_has_{key}", F.lit(True)))
+
+    flagged = (items.join(known(produtos, "produto_id"), "produto_id", "left")
+               .join(known(clientes, "cliente_id"), "cliente_id", "left"))
+    misses = F.array_compact(F.array(
+        F.when(F.col("produto_id").isNotNull() & F.col("_has_produto_id").isNull(),
+               F.struct(F.lit("produto").alias("relation"), F.col("produto_id").alias("missing_id"))),
+        F.when(F.col("cliente_id").isNotNull() & F.col("_has_cliente_id").isNull(),
+               F.struct(F.lit("cliente").alias("relation"), F.col("cliente_id").alias("missing_id")))))
+    return flagged.select("item_id", F.explode(misses).alias("m")).select("item_id", "m.relation", "m.missing_id")
 
 
 def shared_cpf(stg_clientes: DataFrame) -> DataFrame:
