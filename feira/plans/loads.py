@@ -47,17 +47,21 @@ def land_api_orders(spark: SparkSession, pages: DataFrame, landing_root: str,
                     table_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Flatten the day's API replies into raw order rows and load them by ingestion day.
 
-    Returns the landed rows read back, per-run metrics, and the replies that did not count
-    (not a 200, unparseable, or without a data array).
+    Per-run metrics (pages read, rows, reported total, NULL keys) and the replies that did not
+    count (not a 200, unparseable, or without a data array) are written beside the landing.
+    Returns the landed rows read back, the metrics and the rejected replies.
     """
     rows = api_pages.flatten_api_pages(pages)
     sinks.load_day(rows, table_root)
-    metrics = api_pages.api_page_metrics(pages)
+    root = landing_root.rstrip("/")
+    api_pages.api_page_metrics(pages).write.mode("append").parquet(f"{root}/api_metrics")
     decoded = api_pages.decode_pages(pages)
     bad = decoded.where((F.col("http_status") != 200) | ~F.col("decoded.is_data_page")).select(
         "page_id", "run_id", "page", "fetched_at", "http_status",
         F.when(F.col("http_status") != 200, "http_status").otherwise("no_data").alias("reason"))
-    return read_loaded(spark, table_root, PEDIDOS), metrics, bad
+    bad.write.mode("append").parquet(f"{root}/api_rejected")
+    return (read_loaded(spark, table_root, PEDIDOS), spark.read.parquet(f"{root}/api_metrics"),
+            spark.read.parquet(f"{root}/api_rejected"))
 
 
 def land_competitor_offers(spark: SparkSession, pages: DataFrame, table_root: str,
