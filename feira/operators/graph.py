@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 
 def connected_components(links: DataFrame, node: str = "node", identifier: str = "identifier",
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node in ``links``; component = smallest node id in it."""
+                         max_rounds: int | None = None) -> DataFrame:
+    """(node, component) for every node in ``links``; component = smallest node id in it.
+
+    Runs until no label changes; ``max_rounds`` only turns a runaway into an error, never into
+    a partial answer.
+    """
     edges = links.select(F.col(node).alias("node"), F.col(identifier).alias("ident")) \
         .where(F.col("node").isNotNull() & F.col("ident").isNotNull()).distinct().checkpoint()
     labels = edges.groupBy("node").agg(F.col("node").alias("label")).select("node", "label")
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
         ident_label = (edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("label")))
         new = (edges.join(ident_label, "ident").groupBy("node").agg(F.min("label").alias("label")))
         new = new.checkpoint()
@@ -31,4 +37,6 @@ def connected_components(links: DataFrame, node: str = "node", identifier: str =
         labels = new
         if settled:
             break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels still changing after {rounds} rounds")
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
