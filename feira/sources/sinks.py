@@ -59,9 +59,13 @@ def land_files(df: DataFrame, landing_root: str, table: str, day: dt.date | str,
 
 def load_day(df: DataFrame, table_root: str, partition: str = "_ingestion_date",
              rows_per_file: int = ROWS_PER_FILE) -> dict:
-    """Replace the day partitions present in ``df`` and leave every other day untouched."""
+    """Replace the day partitions present in ``df`` and leave every other day untouched.
+
+    No shuffle: every input task writes its own files (at most ``rows_per_file`` rows each)
+    into the day folders it holds, so a day of any size is written by many tasks in parallel.
+    """
     observed, obs = _observed_write(df, "load_day")
-    (observed.repartition(partition).write.mode("overwrite")
+    (observed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
      .partitionBy(partition).parquet(table_root))
     return {"path": table_root, "rows": obs.get.get("rows", 0)}
@@ -80,7 +84,7 @@ def archive_pages(pages: DataFrame, archive_root: str) -> bool:
     """
     try:
         (pages.withColumn("archive_date", F.to_date("fetched_at"))
-         .repartition("archive_date").write.mode("overwrite")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("archive_date")
          .parquet(archive_root))
         return True

@@ -50,7 +50,9 @@ class VersionedTable:
               sort_within: list[str] | None = None, max_records_per_file: int | None = None) -> DataFrame:
         """Write ``df`` as version ``name`` and return the committed version read back."""
         if partition_by:
-            df = df.repartition(*partition_by)
+            # Range partitioning spreads a large partition value over several tasks.
+            width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(width, *(partition_by + (sort_within or [])))
         if sort_within:
             df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
         writer = df.write.mode("overwrite")
