@@ -81,3 +81,20 @@ def test_api_landing_replaces_refetched_pages_across_batches(spark):
     api.coalesce(1).write.mode("append").parquet(source)
     again = pages.stream_api_pages_landing(spark, source, root).count()
     assert first == again > 0
+
+
+def test_offer_stream_keeps_rejects_apart_without_duplicates(spark):
+    from feira.schemas import PAGINAS_CONCORRENTES
+    from feira.sources import html_pages
+
+    html = read_table(spark, tables(), "paginas_concorrentes").select(*PAGINAS_CONCORRENTES.fieldNames())
+    source, root = new_run_dir(spark, "src_pages"), new_run_dir(spark, "stream_pages")
+    html.coalesce(1).write.parquet(source)
+    pages.stream_offer_extraction(spark, source, root)
+    html.coalesce(1).write.mode("append").parquet(source)
+    offers, rejects = pages.stream_offer_extraction(spark, source, root, max_files_per_trigger=1)
+    by_rule = html_pages.extract_offers(html)
+    want = html_pages.winning_offers(by_rule).select("page_id", "strategy", "ordinal", "produto", "preco")
+    assert same(offers.select("page_id", "strategy", "ordinal", "produto", "preco"), want)
+    assert sorted(r.page_id for r in rejects.collect()) == \
+        sorted(r.page_id for r in html_pages.rejected_pages(by_rule).collect())
