@@ -45,12 +45,14 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], lake: str, vers
     models["stg_precos_concorrentes"] = _persist(
         spark, staging.stage_competitor_prices(raw["precos_concorrentes"]), pub, "stg_precos_concorrentes", version)
     if incremental_items:
-        items = incremental.merge_new_days(spark, raw["itens_pedido"], f"{lake}/staged_items")
+        items = incremental.merge_new_days(spark, raw["itens_pedido"], f"{lake}/staged_items",
+                                           backfill=True)
     else:
         items = _persist(spark, staging.stage_items(raw["itens_pedido"]), pub, "stg_itens_pedido", version)
     models["stg_itens_pedido"] = items
     if incremental_items:
-        hist = history.snapshot_customers_incremental(spark, raw["clientes"], f"{lake}/clientes_scd")
+        hist = history.snapshot_customers_incremental(spark, raw["clientes"], f"{lake}/clientes_scd",
+                                                      backfill=True)
     else:
         hist = _persist(spark, history.customer_history(raw["clientes"]), pub, "clientes_scd", version)
     models["clientes_scd"] = hist

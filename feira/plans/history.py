@@ -89,14 +89,21 @@ def snapshot_day(history: DataFrame, clientes_day: DataFrame, day: dt.date) -> D
 
 
 def snapshot_customers_incremental(spark: SparkSession, clientes: DataFrame, state_root: str,
-                                   days: list[dt.date] | None = None) -> DataFrame:
+                                   days: list[dt.date] | None = None,
+                                   backfill: bool = False) -> DataFrame:
     """Persisted daily snapshots: apply each not-yet-applied day in ascending order.
 
     Every applied day is committed as a new version named by the day, so a rerun skips days
-    already applied and a restart resumes at the first unapplied day.
+    already applied and a restart resumes at the first unapplied day.  With ``backfill`` an
+    empty history is built by one replay over all days (the same history) and committed
+    under the latest day.
     """
     table = VersionedTable(spark, state_root)
     done = table.latest()
+    if backfill and done is None:
+        last = clientes.agg(F.max("_ingestion_date")).first()[0]
+        if last is not None:
+            return table.write(customer_history(clientes).select(*HISTORY_COLUMNS), last.isoformat())
     history = table.read() if done else empty_customer_history(spark)
     if days is None:
         days = sorted(r[0] for r in clientes.select("_ingestion_date").distinct().collect())

@@ -68,6 +68,15 @@ class StagedItems:
         """Upsert already staged (deduplicated, typed) rows."""
         self.items.upsert(batch.withColumn(ITEM_DAY, F.to_date("data_item")))
 
+    def backfill(self, itens: DataFrame) -> None:
+        """Fill an empty table from all raw days in one pass and log every day as merged."""
+        self.upsert_typed(staging.stage_items(itens))
+        per_day = (itens.groupBy("_ingestion_date").agg(F.count(F.lit(1)).alias("rows"))
+                   .where(F.col("_ingestion_date").isNotNull()).collect())
+        now = dt.datetime.now(dt.timezone.utc)
+        log = self.spark.createDataFrame([(r[0], r[1], now) for r in per_day], LOG_SCHEMA)
+        log.write.mode("append").parquet(self.log_path)
+
     def merge(self, raw_batch: DataFrame, day: dt.date) -> None:
         """Dedup, type and upsert one raw batch, then log the merged day."""
         received = Observation("merged_rows")
@@ -79,13 +88,18 @@ class StagedItems:
 
 
 def merge_new_days(spark: SparkSession, itens: DataFrame, root: str,
-                   inclusive: bool = False) -> DataFrame:
+                   inclusive: bool = False, backfill: bool = False) -> DataFrame:
     """Merge every raw day above the high-water mark, one day per merge, ascending.
 
-    With ``inclusive`` the day at the mark is merged again too (a corrected reload).
+    With ``inclusive`` the day at the mark is merged again too (a corrected reload).  With
+    ``backfill`` an empty table is first filled by one full refresh of all days, which equals
+    merging them one by one; later days are merged one by one as usual.
     """
     staged = StagedItems(spark, root)
     mark = staged.high_water_mark()
+    if backfill and mark is None:
+        staged.backfill(itens)
+        return staged.current()
     days = sorted(r[0] for r in itens.select("_ingestion_date").distinct().collect()
                   if r[0] is not None)
     for day in days:

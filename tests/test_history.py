@@ -76,3 +76,14 @@ def test_product_price_history(spark):
     out = sorted(history.product_price_history(spark.createDataFrame(rows, cols)).collect())
     assert [(r.produto_id, str(r.preco_tabela), r.valid_from, r.valid_to) for r in out] == [
         (1, "10.000000000", D1, None), (2, "5.000000000", D1, D2), (2, "6.000000000", D2, None)]
+
+
+def test_backfilled_history_then_daily_steps(spark):
+    raw = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "clientes")
+    days = sorted(r[0] for r in raw.select("_ingestion_date").distinct().collect())
+    root = new_run_dir(spark, "t_hist_backfill")
+    history.snapshot_customers_incremental(spark, raw.where(F.col("_ingestion_date") <= days[-3]), root,
+                                           backfill=True)
+    out = history.snapshot_customers_incremental(spark, raw, root, backfill=True).collect()
+    want = history.customer_history(raw).collect()
+    assert sorted(out, key=str) == sorted(want, key=str)

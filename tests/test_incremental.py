@@ -65,3 +65,15 @@ def test_day_by_day_equals_full_refresh(spark):
     merged = incremental.merge_new_days(spark, raw, new_run_dir(spark, "t_full"))
     full = staging.stage_items(raw)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_backfill_then_daily_merges_equal_day_by_day(spark):
+    raw = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "itens_pedido")
+    days = sorted(r[0] for r in raw.select("_ingestion_date").distinct().collect())
+    root = new_run_dir(spark, "t_backfill")
+    incremental.merge_new_days(spark, raw.where(F.col("_ingestion_date") <= days[-3]), root, backfill=True)
+    out = incremental.merge_new_days(spark, raw, root, backfill=True).collect()
+    merges = spark.read.parquet(f"{root}/merges").select("ingestion_date").collect()
+    assert sorted(r[0] for r in merges) == days
+    full = staging.stage_items(raw).collect()
+    assert sorted(out, key=str) == sorted(full, key=str)
