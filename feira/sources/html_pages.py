@@ -34,7 +34,7 @@ VOID_TAGS = frozenset({
     "image", "isindex", "nextid", "spacer",
 })
 # Elements whose content is not text.
-SKIPPED_TEXT_TAGS = frozenset({"script", "style", "template"})
+SKIPPED_TEXT_TAGS = frozenset({"script", "style"})
 CARD_TAGS = ("div", "li", "article")
 TITLE_TAGS = ("h1", "h2", "h3", "h4", "span", "strong")
 STRATEGIES = ("attributes", "tables", "cards")
