@@ -78,3 +78,20 @@ def test_archive_failure_only_warns(spark):
     root = f"{new_run_dir(spark, 't_archive')}/a"
     assert sinks.archive_pages(pages, root) and sinks.archive_pages(pages, root)
     assert spark.read.parquet(root).count() == 1
+
+
+def test_materialize_publishes_versions_and_views(spark):
+    from feira.sources.versions import VersionedTable
+
+    root = f"{new_run_dir(spark, 't_pub')}/mart"
+    first = spark.createDataFrame([(1, "a", D1)], COLS)
+    second = spark.createDataFrame([(2, "b", D2), (3, "c", D2)], COLS)
+    sinks.materialize(spark, first, "t_pub_mart", root, "000001")
+    sinks.materialize(spark, second, "t_pub_mart", root, "000002", partition_by=["_ingestion_date"],
+                      cluster_by=["k"])
+    table = VersionedTable(spark, root)
+    assert table.versions() == ["000001", "000002"]
+    assert sorted(r.k for r in spark.table("t_pub_mart").collect()) == [2, 3]
+    assert [r.k for r in table.read("000001").collect()] == [1]
+    spark.createDataFrame([(9, "z", D2)], COLS).write.parquet(f"{root}/v=000003/_temporary_half")
+    assert table.latest() == "000002"
