@@ -303,3 +303,32 @@ def cohort_retention(items: DataFrame) -> DataFrame:
 
 def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_retention(_items(spark, tables_dir))
+
+
+def stale_competitor_offers(precos: DataFrame, min_days: int = 3) -> DataFrame:
+    """Offers (product, store) whose price stayed the same over their latest ingestion days.
+
+    Per (produto, loja, day) the priced offers must agree on one price; a run of consecutive
+    days of the offer with that same price ending at its latest day is its stale streak.  A
+    streak of ``min_days`` or more suggests the scraper reads a cached page.  One row per
+    product and store with at most one row per day enters the window, so no offer can grow a
+    task beyond the number of days.
+    """
+    per_day = (precos.where(F.col("preco").isNotNull())
+               .groupBy("produto", "loja", "_ingestion_date")
+               .agg(F.min("preco").alias("lo"), F.max("preco").alias("hi")))
+    w = Window.partitionBy("produto", "loja").orderBy("_ingestion_date")
+    changed = ~((F.col("lo") == F.col("hi")) & (F.lag("lo").over(w) == F.col("lo"))
+                & (F.lag("hi").over(w) == F.col("hi"))).eqNullSafe(F.lit(True))
+    runs = (per_day.withColumn("_run", F.sum(changed.cast("int")).over(w))
+            .withColumn("_last", F.max("_run").over(Window.partitionBy("produto", "loja"))))
+    streaks = runs.where(F.col("_run") == F.col("_last")).groupBy("produto", "loja").agg(
+        F.count(F.lit(1)).alias("dias_sem_mudanca"), F.min("_ingestion_date").alias("desde"),
+        F.max("_ingestion_date").alias("ultima_oferta"), F.min("lo").alias("preco"),
+        F.min(F.col("lo") == F.col("hi")).alias("_single_price"))
+    return (streaks.where(F.col("_single_price") & (F.col("dias_sem_mudanca") >= min_days))
+            .select("produto", "loja", "preco", "dias_sem_mudanca", "desde", "ultima_oferta"))
+
+
+def stale_competitor_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stale_competitor_offers(read_table(spark, tables_dir, "precos_concorrentes"))

@@ -1,7 +1,7 @@
 """A partitioned Parquet table kept current by key-based upserts.
 
 ``upsert(batch)`` replaces every row whose key appears in the batch (a key may own several rows,
-for example all orders of one API page) and inserts the rest.  Only the partitions the batch
+for example all orders of one API page; NULL key values match each other) and inserts the rest.  Only the partitions the batch
 touches are rewritten: the partitions of the batch rows and those where its keys lived before.
 Their new content is first written to a scratch folder under ``spark.checkpoint.dir`` (plain
 files, lineage cut), then swapped in with a dynamic partition overwrite, so the table is never
@@ -61,6 +61,15 @@ class UpsertTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
+    def _matches(self, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on the key columns, NULL equal to NULL."""
+        renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
+        cond = None
+        for k in self.keys:
+            part = table[k].eqNullSafe(renamed[f"_key_{k}"])
+            cond = part if cond is None else cond & part
+        return table.join(renamed, cond, how)
+
     def upsert(self, batch: DataFrame) -> None:
         batch = batch.select(*self.schema.fieldNames())
         table = self.read()
@@ -68,14 +77,14 @@ class UpsertTable:
             self._write(batch, self.path, dynamic=False)
             return
         keys = batch.select(*self.keys).distinct()
-        old = table.join(keys, self.keys, "left_semi").select(self.partition)
+        old = self._matches(table, keys, "left_semi").select(self.partition)
         touched = [r[0] for r in old.union(batch.select(self.partition)).distinct().collect()]
         values = [v for v in touched if v is not None]
         col = F.col(self.partition)
         scope = col.isin(values) if values else F.lit(False)
         if None in touched:
             scope = scope | col.isNull()
-        content = table.where(scope).join(keys, self.keys, "left_anti").unionByName(batch)
+        content = self._matches(table.where(scope), keys, "left_anti").unionByName(batch)
         scratch = f"{work_dir(self.spark)}/feira/scratch/{uuid.uuid4().hex}"
         content.write.parquet(scratch)
         content = self.spark.read.schema(self.schema).parquet(scratch)

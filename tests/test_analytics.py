@@ -200,3 +200,40 @@ def test_cohort_retention_matches_pandas(spark):
     counts = pdf.groupby(["c", "k"]).size()
     want = {(c, int(k)): (int(n), int(counts[(c, 0)])) for (c, k), n in counts.items()}
     assert got == want
+
+
+def test_stale_offers_match_python(spark):
+    from collections import defaultdict as dd
+
+    d = [dt.date(2026, 3, i) for i in range(2, 9)]
+    # made-up offers: steady, changed, two prices in one day, NULL store, NULL prices
+    rows = ([("Fone", "A", 10.0, x) for x in d] + [("Fone", "B", 10.0, x) for x in d[:4]]
+            + [("Fone", "B", 12.0, x) for x in d[4:]] + [("Bola", "A", 5.0, d[0]), ("Bola", "A", 6.0, d[1]),
+                                                       ("Bola", "A", 6.0, d[1]), ("Bola", "A", 6.0, d[2])]
+            + [("Pá", None, 3.0, x) for x in d[2:]] + [("Mesa", "C", 9.0, d[5]), ("Mesa", "C", 8.0, d[6]),
+                                                      ("Mesa", "C", 9.0, d[6])]
+            + [("Lixa", "A", None, x) for x in d] + [("Cola", "A", 1.0, d[0]), ("Cola", "A", 1.0, d[3])])
+    precos = spark.createDataFrame([(p, lj, pr, "em_estoque", day, "r") for p, lj, pr, day in rows],
+                                   "produto string, loja string, preco double, estoque_status string, "
+                                   "_ingestion_date date, _ingestion_run_id string")
+    got = {(r.produto, r.loja): (r.preco, r.dias_sem_mudanca, r.desde, r.ultima_oferta)
+           for r in analytics.stale_competitor_offers(precos, min_days=2).collect()}
+    days = dd(lambda: dd(set))
+    for p, lj, pr, day in rows:
+        if pr is not None:
+            days[(p, lj)][day].add(pr)
+    want = {}
+    for key, by_day in days.items():
+        ordered = sorted(by_day)
+        last = by_day[ordered[-1]]
+        if len(last) != 1:
+            continue
+        streak = [ordered[-1]]
+        for day in reversed(ordered[:-1]):
+            if by_day[day] != last:
+                break
+            streak.append(day)
+        if len(streak) >= 2:
+            want[key] = (next(iter(last)), len(streak), streak[-1], ordered[-1])
+    assert got == want
+    assert set(got) == {("Fone", "A"), ("Fone", "B"), ("Bola", "A"), ("Pá", None), ("Cola", "A")}

@@ -98,3 +98,19 @@ def test_offer_stream_keeps_rejects_apart_without_duplicates(spark):
     assert same(offers.select("page_id", "strategy", "ordinal", "produto", "preco"), want)
     assert sorted(r.page_id for r in rejects.collect()) == \
         sorted(r.page_id for r in html_pages.rejected_pages(by_rule).collect())
+
+
+def test_volume_counts_null_ids_updated_across_batches(spark):
+    import datetime as dt
+
+    day = dt.date(2026, 3, 2)
+    cols = ITENS_PEDIDO.simpleString()[len("struct<"):-1].replace(":", " ")
+    # made-up item rows: the NULL-id group of one day and run grows over two files
+    first = [(None, 1, 1, 1, "2026-03-01 10:00:00", 1, 1.0, day, "run1"), (1, 1, 1, 1, "x", -1, 1.0, day, "run1")]
+    second = [(None, 2, 1, 1, "2026-03-01 11:00:00", 1, 1.0, day, "run1"), (2, 1, 1, 1, "x", 1, 1.0, day, "run1")]
+    source = new_run_dir(spark, "src_null_ids")
+    spark.createDataFrame(first, cols).coalesce(1).write.parquet(source)
+    spark.createDataFrame(second, cols).coalesce(1).write.mode("append").parquet(source)
+    out = items.stream_item_volume(spark, source, new_run_dir(spark, "stream_null_ids"),
+                                   max_files_per_trigger=1).collect()
+    assert [(r.rows, r.items, r.null_item_ids, r.negative_rows) for r in out] == [(4, 2, 2, 1)]
