@@ -5,8 +5,10 @@ from __future__ import annotations
 import functools
 import shutil
 import tempfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,19 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column``, to bound a task's memory."""
+    for batch in batches:
+        start, total = 0, 0
+        for row, value in enumerate(batch.column(column)):
+            length = len(value.as_buffer()) if value.is_valid else 0
+            if total + length > size and row > start:
+                yield batch.slice(start, row - start)
+                start, total = row, 0
+            total += length
+        yield batch.slice(start)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

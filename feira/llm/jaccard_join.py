@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.common import WORD_BREAKS, saved, ship_package
+from feira.llm.common import WORD_BREAKS, in_slices, saved, ship_package
 from feira.llm.components import components
 from feira.llm.fingerprints import PIECE, changes, fingerprints
 
@@ -32,8 +32,8 @@ IS_BREAK = np.isin(np.arange(256), [ord(c) for c in WORD_BREAKS])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: Bits of a sketch for each element in which two sets may differ.
 SKETCH_BITS = 8
-#: Bucket values in the order in which they are compared within a task, at once.
-AT_ONCE = 1 << 20
+#: Bytes of text that a task turns into sets at once.
+SLICE_BYTES = 4 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -182,7 +182,7 @@ def _rows(schema: dict[str, tuple[pa.DataType, object]]) -> pa.RecordBatch:
 def _describe(measure: Measure):
     """(doc_id, set, n_grams) of every text."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(set_id(grams, starts)), pa.array(np.diff(starts).astype(np.int64))],
@@ -193,7 +193,7 @@ def _describe(measure: Measure):
 def _send_values(measure: Measure, parts: int):
     """Bucket values of all sets with their set ids, packed by the part that compares them."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
             values, of = bucket_values(grams, starts, measure)
             pairs = np.stack([values, set_id(grams, starts)[of].view(np.uint64)], 1)
@@ -225,7 +225,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(measure: Measure):
     """Sets and sketches of texts, for those whose set is the expected one."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
             ids = set_id(grams, starts)
             sets = [grams[a:b] for a, b in zip(starts, starts[1:])]
