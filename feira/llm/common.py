@@ -67,7 +67,7 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     before, and values such as row numbers stay the same in every later use.
     """
     path = new_run_dir(rows.sparkSession, f"llm/{name}")
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ LENGTH = 200
 WINDOW = 128
 #: Blocks with equal shared bytes that are sent from a batch; of more, positions are compared.
 SENT = 16
-#: A block's state: all its strings repeat; its positions take part in comparisons.
-WHOLE, COMPARE = 1, 2
+#: A block's state: all its strings repeat; its positions take part in comparisons; others that
+#: share its bytes were not sent.
+WHOLE, COMPARE, MORE = 1, 2, 4
 INDEX_BITS = np.uint64(24)
 PACKED = "part int, settled boolean, data binary"
 BLOCK = np.dtype([("shared", "<u8"), ("full", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("size", "u1"),
@@ -150,6 +152,7 @@ def _send_blocks(parts: int):
             again, found = found[~first], found[first]
             new = np.flatnonzero(changes(found, "shared"))
             rank = np.arange(len(found)) - np.repeat(new, np.diff(np.r_[new, len(found)]))
+            found["state"] |= np.where(_group_sums(changes(found, "shared")) > SENT, MORE, 0).astype("u1")
             rest, found = found[rank >= SENT], found[rank < SENT]
             rest["state"] |= COMPARE
             yield _packed(found, (found["shared"] % np.uint64(parts)).astype(int), False)
@@ -162,9 +165,11 @@ def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     found, settled = _unpacked(batches, BLOCK)
     found = _distinct(found, "shared", "full")
     new, first = changes(found, "shared"), changes(found, "shared", "full")
-    whole = (_group_sums(first) > 1) | (_group_sums(first, found["state"]) > 0)
+    whole = (_group_sums(first) > 1) | (_group_sums(first, found["state"] & WHOLE) > 0)
     repeated = (_group_sums(new) > 1) | (_group_sums(new, found["state"]) > 0)
-    found["state"] = np.where(whole, WHOLE, 0) | np.where(~whole | first, COMPARE, 0)
+    # One of each equal block stands for it where blocks that differ further out are compared.
+    differ = _group_sums(new, ~whole | (found["state"] & MORE > 0)) > 0
+    found["state"] = np.where(whole, WHOLE, 0) | np.where(~whole | (first & differ), COMPARE, 0)
     found = np.concatenate([found[repeated], settled])
     yield pa.RecordBatch.from_arrays(
         [pa.array(found["doc"]), pa.array(found["start"].astype(np.int64)),
@@ -187,6 +192,19 @@ def _positions(doc: int, text: np.ndarray, start: np.ndarray, size: np.ndarray,
             yield rows, (two.of(two.sums(piece), at, at + LENGTH) % np.uint64(parts)).astype(int)
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed before they are moved."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = pa.array([pack(t.as_buffer()) for t in batch.column("text")], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc"), texts],
+                                         ["doc_id", "doc", "text"])
+
+
+def _bytes(text: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(text.as_buffer()), np.uint8)
+
+
 def _send_positions(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,8 +212,8 @@ def _send_positions(parts: int):
             for doc, text, marked in zip(*(batch.column(c) for c in ("doc", "text", "blocks"))):
                 start, size, state = (np.asarray(marked.values.field(k)) for k in range(3))
                 compare = state & COMPARE > 0
-                sent += _positions(doc.as_py(), np.frombuffer(text.as_buffer(), np.uint8),
-                                   start[compare], size[compare], parts)
+                if compare.any():
+                    sent += _positions(doc.as_py(), _bytes(text), start[compare], size[compare], parts)
             if not sent:
                 continue
             found, part = (np.concatenate(x) for x in zip(*sent))
@@ -230,7 +248,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, text, marked, runs in zip(*(batch.column(c) for c in ("doc", "text", "blocks", "runs"))):
-            raw = np.frombuffer(text.as_buffer(), np.uint8)
+            raw = _bytes(text)
             start, size, state = (np.asarray(marked.values.field(k)) for k in range(3))
             start, size = start[state & WHOLE > 0], size[state & WHOLE > 0]
             if runs.is_valid:
@@ -263,21 +281,24 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * shuffles
     plain = F.coalesce(F.col(text_column), F.lit(""))
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(plain).alias("doc"), plain.alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(plain).alias("doc"), plain.alias("text"))
     slim = saved(texts.select("doc_id", "doc", F.octet_length("text").cast("long").alias("n_bytes"),
                               F.sha2("text", 256).alias("text_sha256")), "texts")
 
+    long = texts.where(F.octet_length("text") >= LENGTH)
+
     def gathered(packed: DataFrame, judge, schema: str) -> DataFrame:
         return packed.repartition(shuffles, "part").mapInArrow(judge, schema)
 
-    states = gathered(texts.where(F.octet_length("text") >= LENGTH).select("doc", "text")
+    states = gathered(long.select("doc", "text")
                       .mapInArrow(_send_blocks(parts), PACKED), _judge_blocks, STATES)
     marked = states.groupBy("doc", "start", "size").agg(F.bit_or("state").alias("state")) \
         .groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("start", "size", "state")).alias("blocks"))
     # One document stands for all copies of a text, so no text gathers its copies in one task.
     copies = slim.groupBy(F.col("doc").alias("of")).agg(F.max("doc_id").alias("chosen"), F.count("*").alias("n"))
     chosen = marked.join(copies, "of")
-    partial = saved(texts.join(chosen, (F.col("doc") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("chosen")))
+    squeezed = long.mapInArrow(_squeeze, "doc_id bigint, doc bigint, text binary")
+    partial = saved(squeezed.join(chosen, (F.col("doc") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("chosen")))
                     .select("doc", "text", "blocks"), "marked_texts")
     runs = gathered(partial.mapInArrow(_send_positions(parts), PACKED), _judge_positions, RUNS) \
         .groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("start", "size")).alias("runs"))
