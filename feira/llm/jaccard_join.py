@@ -31,7 +31,7 @@ from feira.llm.fingerprints import PIECE, changes, fingerprints
 IS_BREAK = np.isin(np.arange(256), [ord(c) for c in WORD_BREAKS])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: Bits of a sketch for each element in which two sets may differ.
-SKETCH_BITS = 8
+SKETCH_BITS = 32
 #: Bytes of text that a task turns into sets at once.
 SLICE_BYTES = 4 << 20
 
