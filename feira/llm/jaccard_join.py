@@ -286,7 +286,7 @@ def _compare(measure: Measure, every: bool):
                 if not len(left):
                     break
                 a, b = here[left], here[left + step]
-                apart = np.bitwise_count(bits[left] ^ bits[left + step]).sum(1)
+                apart = np.bitwise_count(bits[left] ^ bits[left + step]).sum(1, dtype=np.int64)
                 ok = (component[a] != component[b]) & (apart <= measure.difference(sizes[a] + sizes[b]))
                 found.append(np.stack([ids[a[ok]], ids[b[ok]], apart[ok]], 1))
             if found:
