@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 Amounts are decimals; products of a quantity and a unit price are computed without losing a
-digit (decimal(19,0) x decimal(18,9) fits decimal(38,9) exactly), sums stay decimal, and
+digit (whole and fractional part of the price are multiplied apart), sums stay decimal, and
 rounding is half away from zero, applied once at the end.
 """
 
@@ -14,13 +14,19 @@ from feira.functions.text import _col
 
 
 def to_decimal9(c: Column | str) -> Column:
-    """A double as decimal(38,9), rounded to 9 places."""
-    return _col(c).cast("decimal(38,9)")
+    """A number as decimal(38,9), rounded to 9 places; NULL if it has more than 29 whole digits."""
+    return _col(c).try_cast("decimal(38,9)")
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
-    """quantity x unit price, exact to 9 places; NULL when either factor is NULL."""
-    return _col(quantity).cast("decimal(19,0)") * _col(unit_price).cast("decimal(18,9)")
+    """quantity x unit price, exact to 9 places, as decimal(38,9).
+
+    NULL when either factor is NULL or the amount has more than 28 whole digits.
+    """
+    units, price = _col(quantity).try_cast("decimal(19,0)"), to_decimal9(unit_price)
+    fraction = price % F.lit(1)
+    whole = (price - fraction).try_cast("decimal(19,0)")
+    return (units * whole).try_cast("decimal(37,9)") + units * fraction.try_cast("decimal(9,9)")
 
 
 def round_money(c: Column | str, places: int = 2) -> Column:
@@ -44,6 +50,7 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, places: int =
 
 def decimal_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """Exact decimal numerator / integer denominator, rounded half away from zero."""
-    num = _col(numerator).cast("decimal(38,18)")
-    den = _col(denominator).cast("decimal(19,0)")
-    return F.round(F.try_divide(num, den), places).cast(f"decimal(38,{places})")
+    num, den = _col(numerator), _col(denominator).cast("decimal(19,0)")
+    kind = f"decimal(38,{places})"
+    return F.coalesce(F.round(F.try_divide(num.try_cast("decimal(38,18)"), den), places).try_cast(kind),
+                      F.round(F.try_divide(num, den), places).try_cast(kind))

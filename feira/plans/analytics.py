@@ -193,7 +193,7 @@ def revenue_as_of_day(itens: DataFrame) -> DataFrame:
     def delta(day, sign):
         return F.struct(day.alias("day"), F.lit(sign).alias("d_items"),
                         (F.col("quantidade") * sign).alias("d_units"),
-                        (F.col("amount") * sign).alias("d_amount"),
+                        (F.col("amount") if sign > 0 else -F.col("amount")).alias("d_amount"),
                         (F.col("quantidade").isNotNull().cast("int") * sign).alias("d_nu"),
                         (F.col("amount").isNotNull().cast("int") * sign).alias("d_na"))
 

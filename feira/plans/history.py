@@ -117,6 +117,21 @@ def snapshot_customers_incremental(spark: SparkSession, clientes: DataFrame, sta
     return history
 
 
+def replay_customers(spark: SparkSession, clientes: DataFrame, state_root: str,
+                     first: dt.date) -> None:
+    """Rebuild the history from the day ``first`` on, starting from the version before it.
+
+    ``clientes`` holds all rows of these days that have arrived so far.
+    """
+    table = VersionedTable(spark, state_root)
+    before = [name for name in table.versions() if name < first.isoformat()]
+    history = table.read(before[-1]) if before else empty_customer_history(spark)
+    later = clientes.where(F.col("_ingestion_date") >= F.lit(first))
+    for day in sorted(r[0] for r in later.select("_ingestion_date").distinct().collect()):
+        rows = later.where(F.col("_ingestion_date") == F.lit(day))
+        history = table.write(snapshot_day(history, rows, day).select(*HISTORY_COLUMNS), day.isoformat())
+
+
 # -- jobs ---------------------------------------------------------------------------------
 
 

@@ -35,7 +35,7 @@ def reload_day(spark: SparkSession, batch: DataFrame, day: dt.date, run_id: str,
     """Land and load a new run of one day; the day's previous rows are replaced."""
     stamped = sinks.stamp_ingestion(batch, day, run_id)
     sinks.land_files(stamped, landing_root, table, day, run_id)
-    return sinks.load_day(stamped, table_root)
+    return sinks.load_day(stamped, table_root, day=day)
 
 
 def read_loaded(spark: SparkSession, table_root: str, schema) -> DataFrame:

@@ -69,9 +69,10 @@ def daily_order_status(stg_pedidos: DataFrame) -> DataFrame:
 
 
 def exact_mean(c: str) -> F.Column:
-    """Mean of a decimal column, divided at 18 places before turning into a double."""
-    return F.try_divide(F.sum(c).cast("decimal(38,18)"),
-                        F.count(c).cast("decimal(19,0)")).cast("double")
+    """Mean of a decimal column as a double, divided at 18 places unless the sum is too large."""
+    total, rows = F.sum(c), F.count(c).cast("decimal(19,0)")
+    return F.coalesce(F.try_divide(total.try_cast("decimal(38,18)"), rows).cast("double"),
+                      F.try_divide(total, rows).cast("double"))
 
 
 def category_means(products: DataFrame) -> DataFrame:

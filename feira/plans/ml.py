@@ -41,6 +41,10 @@ def fold(c) -> F.Column:
 # -- category prediction ------------------------------------------------------------------
 
 
+#: Keeps a product that should be whole, such as 0.55 * 100, from being rounded up.
+ROUNDING = 1e-6
+
+
 def canonical_categories(offers: DataFrame, products: DataFrame) -> DataFrame:
     """Map each folded category key to one spelling, preferring the catalogue's."""
     own = products.select(F.col("categoria")).where(F.col("categoria").isNotNull()) \
@@ -53,7 +57,7 @@ def canonical_categories(offers: DataFrame, products: DataFrame) -> DataFrame:
 def offer_features(offers: DataFrame) -> DataFrame:
     words = F.split(fold(F.coalesce("produto", F.lit(""))), r"[^a-z0-9]+")
     store = F.concat(F.lit("loja="), fold(F.coalesce("loja", F.lit("?"))))
-    tokens = F.array_union(F.filter(words, lambda w: (F.length(w) > 1) & ~w.rlike(r"^[0-9]+$")),
+    tokens = F.array_union(F.filter(words, lambda w: w != ""),
                            F.array(store))
     return offers.withColumn("tokens", tokens)
 
@@ -118,13 +122,13 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> Data
         exploded = side.select(F.col("id").alias(id_name), F.size("tokens").alias(size_name),
                                F.explode("tokens").alias("t")).join(freq, "t")
         w = Window.partitionBy(id_name).orderBy("f", "t")
-        keep = F.col(size_name) - F.ceil(F.lit(threshold) * F.col(size_name)) + 1
+        keep = F.col(size_name) - F.ceil(F.lit(threshold) * F.col(size_name) - ROUNDING) + 1
         return (exploded.withColumn("pos", F.row_number().over(w))
                 .where(F.col("pos") <= keep).select(id_name, size_name, "t"))
 
     # Sets can only reach the threshold when t|x| <= |y| <= |x|/t (length filter).
-    sizes_fit = ((F.col("rn") >= F.lit(threshold) * F.col("ln"))
-                 & (F.col("ln") >= F.lit(threshold) * F.col("rn")))
+    sizes_fit = ((F.col("rn") >= F.lit(threshold) * F.col("ln") - ROUNDING)
+                 & (F.col("ln") >= F.lit(threshold) * F.col("rn") - ROUNDING))
     candidates = (prefixes(left, "lid", "ln").join(prefixes(right, "rid", "rn"), "t")
                   .where(sizes_fit).select("lid", "rid").distinct())
     lt = left.select(F.col("id").alias("lid"), F.col("tokens").alias("lt"))
@@ -172,14 +176,20 @@ def daily_category_units(items: DataFrame, products: DataFrame) -> DataFrame:
             .agg(F.sum("quantidade").cast("double").alias("unidades")))
 
 
-def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int, until: dt.date) -> pd.DataFrame:
-    """Least squares on [1, t, weekday dummies] over the last ``window`` days up to ``until``."""
+def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int | None, until: dt.date) -> pd.DataFrame:
+    """Least squares on [1, t, weekday dummies] over the days up to ``until``.
+
+    Days with more returns than sales count as they are.  ``window`` limits the fit to the last
+    days; without it the whole history is used.
+    """
     cat = series["categoria"].iloc[0]
     s = series.set_index(pd.to_datetime(series["data"]))["unidades"].sort_index()
     end = pd.Timestamp(until)
-    start = max(s.index.min(), end - pd.Timedelta(days=window - 1))
+    start = s.index.min()
+    if window is not None:
+        start = max(start, end - pd.Timedelta(days=window - 1))
     idx = pd.date_range(start, end, freq="D")
-    y = s.reindex(idx, fill_value=0.0).clip(lower=0).to_numpy()
+    y = s.reindex(idx, fill_value=0.0).to_numpy()
 
     def design(days: pd.DatetimeIndex, t0: int) -> np.ndarray:
         t = np.arange(t0, t0 + len(days), dtype=float)
@@ -195,7 +205,7 @@ def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int, until: dt.
 
 
 def forecast_category_demand(items: DataFrame, products: DataFrame, horizon: int = 28,
-                             window: int = 182, until: dt.date | None = None) -> DataFrame:
+                             window: int | None = None, until: dt.date | None = None) -> DataFrame:
     """Daily units per category for the ``horizon`` days after ``until`` (default: last day)."""
     series = daily_category_units(items, products)
     if until is None:

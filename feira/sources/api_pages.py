@@ -66,20 +66,28 @@ def _describe(value) -> dict:
     if isinstance(value, bool):
         return {"family": "boolean", "text": "true" if value else "false"}
     if isinstance(value, str):
-        return {"family": "string", "text": value}
+        return {"family": "string", "text": _valid_text(value)}
     family = "object" if isinstance(value, dict) else "array"
-    return {"family": family, "text": json.dumps(value, ensure_ascii=False)}
+    return {"family": family, "text": _valid_text(json.dumps(value, ensure_ascii=False))}
+
+
+def _valid_text(text: str) -> str:
+    """The text with halves of broken surrogate pairs replaced, so that it can be encoded."""
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def decode_body(body: str | None) -> dict:
-    """Decode one reply body into its orders, keeping literal number text."""
+    """Decode one reply body into its orders, keeping literal number text.
+
+    A body that is no JSON, or nested too deeply to read, is no data page.
+    """
     empty = {"is_data_page": False, "total_records": None, "orders": [], "non_objects": 0}
     if body is None:
         return empty
     try:
         doc = json.loads(body, parse_int=_JsonInt, parse_float=_JsonNumber,
                          parse_constant=_JsonNumber)
-    except ValueError:
+    except (ValueError, RecursionError):
         return empty
     if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
         return empty

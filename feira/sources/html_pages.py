@@ -76,6 +76,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("[document]", {})
         self.stack = [self.root]
+        self.text_open = False  # whether more data continues the last text node
 
     def handle_starttag(self, tag, attrs):
         node = _Node(tag, {k: ("" if v is None else v) for k, v in attrs})
@@ -93,7 +94,15 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if self.text_open and children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+        self.text_open = True
+
+    def handle_comment(self, data):
+        self.text_open = False
 
 
 def parse_html(html: str) -> _Node:

@@ -36,6 +36,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def new_version_name() -> str:
+    """A name that sorts after those made before it."""
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{new_run_id()}"
+
+
 def stamp_ingestion(df: DataFrame, ingestion_date: dt.date | str, run_id: str) -> DataFrame:
     if isinstance(ingestion_date, str):
         ingestion_date = dt.date.fromisoformat(ingestion_date)
@@ -58,9 +63,11 @@ def land_files(df: DataFrame, landing_root: str, table: str, day: dt.date | str,
 
 
 def load_day(df: DataFrame, table_root: str, partition: str = "_ingestion_date",
-             rows_per_file: int = ROWS_PER_FILE) -> dict:
+             rows_per_file: int = ROWS_PER_FILE, day: dt.date | str | None = None) -> dict:
     """Replace the day partitions present in ``df`` and leave every other day untouched.
 
+    With ``day``, the batch is that day's whole extract: without rows, it empties the day.
+
     No shuffle: every input task writes its own files (at most ``rows_per_file`` rows each)
     into the day folders it holds, so a day of any size is written by many tasks in parallel.
     """
@@ -68,7 +75,10 @@ def load_day(df: DataFrame, table_root: str, partition: str = "_ingestion_date",
     (observed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
      .partitionBy(partition).parquet(table_root))
-    return {"path": table_root, "rows": obs.get.get("rows", 0)}
+    rows = obs.get.get("rows", 0)
+    if day is not None and not rows:
+        df.limit(0).drop(partition).write.mode("overwrite").parquet(f"{table_root}/{partition}={day}")
+    return {"path": table_root, "rows": rows}
 
 
 def load_append(df: DataFrame, table_root: str, mode: str = "append") -> dict:
@@ -99,13 +109,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, root: str | None
     """Publish ``df``: a temporary view when ``root`` is None, else a replaced table.
 
     A replaced table is written as a new version under ``root`` (readers of the previous one
-    are never broken) and also registered as a temporary view called ``name``.
+    are never broken) and also registered as a temporary view called ``name``.  Versions are read
+    in the order of their names; the default name is the time of writing.
     """
     if root is None:
         df.createOrReplaceTempView(name)
         return df
     table = VersionedTable(spark, root)
-    out = table.write(df, version or new_run_id(), partition_by=partition_by,
+    out = table.write(df, version or new_version_name(), partition_by=partition_by,
                       sort_within=cluster_by)
     out.createOrReplaceTempView(name)
     return out

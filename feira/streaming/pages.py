@@ -11,7 +11,8 @@ from feira.sources import api_pages, html_pages
 from feira.sources.upsert_table import UpsertTable
 from feira.streaming.core import run_to_completion, stream_source
 
-PAGE_ORDERS = T.StructType(PEDIDOS.fields + [T.StructField("_page", T.IntegerType())])
+PAGE_ORDERS = T.StructType(PEDIDOS.fields + [T.StructField("_page", T.IntegerType()),
+                                              T.StructField("_has_order", T.BooleanType())])
 
 
 def latest_counting_pages(pages: DataFrame) -> DataFrame:
@@ -29,20 +30,20 @@ def stream_api_pages_landing(spark: SparkSession, source: str, root: str,
 
     The rows of each (run_id, page) are one key of an upsert table partitioned by ingestion
     day, so a later fetch of the page (even on another day) swaps its rows and restarts or
-    replays never duplicate them.
+    replays never duplicate them.  A page without orders keeps one row that only holds its place.
     """
     table = UpsertTable(spark, f"{root}/pedidos", PAGE_ORDERS, ["_ingestion_run_id", "_page"],
                         "_ingestion_date")
 
     def process(pages: DataFrame, batch_id: int) -> None:
-        rows = pages.select("run_id", "page", "fetched_at", F.explode("decoded.orders").alias("o"))
+        rows = pages.select("run_id", "page", "fetched_at", F.explode_outer("decoded.orders").alias("o"))
         rows = rows.select(*api_pages.order_columns("o"), F.to_date("fetched_at").alias("_ingestion_date"),
-                           F.col("run_id").alias("_ingestion_run_id"), F.col("page").alias("_page"))
+                           F.col("run_id").alias("_ingestion_run_id"), F.col("page").alias("_page"), F.col("o").isNotNull().alias("_has_order"))
         table.upsert(rows)
 
     pages = stream_source(spark, source, PAGINAS_API, max_files_per_trigger)
     run_to_completion(latest_counting_pages(pages), process, f"{root}/checkpoint", "update")
-    landed = table.read()
+    landed = table.read().where("_has_order")
     return landed.select(*PEDIDOS.fieldNames())
 
 
