@@ -15,6 +15,7 @@ import functools
 import json
 import re
 import unicodedata
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +23,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.models import BPE
 
 from feira.llm.common import ship_package
 
-#: Words, and fragments, that a worker remembers; beyond it starts anew.
-REMEMBERED = 200_000
+#: Words, fragments and stretches between white space that a worker remembers; beyond it starts anew.
+REMEMBERED = 400_000
 #: What separates words: characters with the Unicode property White_Space.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 #: Characters at which Python's split() also breaks, though they are no white space.
@@ -62,43 +64,39 @@ class Tokenizer:
         self.vocabulary, self.suffix = model["vocab"], suffix
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = dict((i, t) for t, i in [*self.vocabulary.items(), *self.special.items()])
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        inner = BPE(self.vocabulary, merges)
+        self.last = BPE(self.vocabulary, merges, end_of_word_suffix=suffix)
         self.joinable = {token[i:i + 2] for word in self.vocabulary
                          for token in [word.removesuffix(suffix)] for i in range(len(token) - 1)}
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         self.symbols = byte_symbols()
-        self.inner = Remembered(lambda fragment: self.merge([*fragment]))
-        self.last = Remembered(lambda fragment: self.merge([*fragment[:-1], fragment[-1] + suffix]))
+        self.inner = Remembered(lambda fragment: self.merge(inner, fragment))
+        self.words = Remembered(self.encode_word)
         self.chunks = Remembered(self.encode_chunk)
 
-    def merge(self, parts: list[str]) -> bytes:
-        """Ids of a fragment: joins the pair of lowest rank, everywhere, until none is left."""
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: self.ranks.get(pair, 1 << 40))
-            if best not in self.ranks:
-                break
-            joined, i = [], 0
-            while i < len(parts):
-                here = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
-                joined.append(parts[i] + parts[i + 1] if here else parts[i])
-                i += 1 + here
-            parts = joined
-        return np.array([self.vocabulary[p] for p in parts], "<u4").tobytes()
+    @staticmethod
+    def merge(model: BPE, fragment: str) -> bytes:
+        """Packed ids of a fragment, by the merges of the vocabulary."""
+        return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(fragment)])
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a word, fragment by fragment."""
+        if not (word.isascii() and word.isprintable()):  # printable bytes stand for themselves
+            word = "".join([self.symbols[b] for b in word.encode()])
+        ids, start = [], 0
+        for i, pair in enumerate(map(add, word, word[1:]), 1):
+            if pair not in self.joinable:
+                ids.append(self.inner[word[start:i]])
+                start = i
+        return b"".join([*ids, self.merge(self.last, word[start:])])
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids of text without white space."""
-        ids = []
-        for word in self.pattern.findall(chunk):
-            word = "".join([self.symbols[b] for b in word.encode()])
-            start = 0
-            for i in range(1, len(word)):
-                if word[i - 1:i + 1] not in self.joinable:
-                    ids.append(self.inner[word[start:i]])
-                    start = i
-            ids.append(self.last[word[start:]])
-        return b"".join(ids)
+        if chunk.isascii() and chunk.isalpha():
+            return self.words[chunk]
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(chunk)))
 
     def encode_plain(self, text: str) -> bytes:
         if not text.isascii():  # capital sigma is lowered without regard to its place in a word
