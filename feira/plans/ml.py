@@ -176,10 +176,15 @@ def daily_category_units(items: DataFrame, products: DataFrame) -> DataFrame:
             .agg(F.sum("quantidade").cast("double").alias("unidades")))
 
 
+#: Days after which a day of history weighs half as much in the forecast.
+HALF_LIFE_DAYS = 90
+
+
 def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int | None, until: dt.date) -> pd.DataFrame:
     """Least squares on [1, t, weekday dummies] over the days up to ``until``.
 
-    Days with more returns than sales count as they are.  ``window`` limits the fit to the last
+    Every day counts, recent ones more; days with more returns than sales count as they are, and
+    days without a known quantity as 0.  ``window`` limits the fit to the last
     days; without it the whole history is used.
     """
     cat = series["categoria"].iloc[0]
@@ -189,7 +194,7 @@ def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int | None, unt
     if window is not None:
         start = max(start, end - pd.Timedelta(days=window - 1))
     idx = pd.date_range(start, end, freq="D")
-    y = s.reindex(idx, fill_value=0.0).to_numpy()
+    y = s.reindex(idx).fillna(0.0).to_numpy()
 
     def design(days: pd.DatetimeIndex, t0: int) -> np.ndarray:
         t = np.arange(t0, t0 + len(days), dtype=float)
@@ -197,7 +202,8 @@ def fit_and_forecast(series: pd.DataFrame, horizon: int, window: int | None, unt
         return np.column_stack([np.ones(len(days)), t, dow])
 
     x = design(idx, 0)
-    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    weight = 0.5 ** (np.arange(len(idx))[::-1] / (2 * HALF_LIFE_DAYS))  # square root of the weight
+    coef, *_ = np.linalg.lstsq(x * weight[:, None], y * weight, rcond=None)
     future = pd.date_range(end + pd.Timedelta(days=1), periods=horizon, freq="D")
     pred = np.clip(design(future, len(idx)) @ coef, 0, None)
     return pd.DataFrame({"categoria": cat, "data": future.date, "unidades_previstas": pred,
