@@ -81,10 +81,11 @@ def stream_daily_sales(spark: SparkSession, source: str, products: DataFrame,
     Each batch upserts the changed items into the staged table, then recomputes the mart
     only for the item days the batch touched (old and new days of changed items) and commits
     a new mart version in which those days are replaced.  Re-running a committed batch is a
-    no-op.
+    no-op.  The touched days are written down before the items change, so a batch that stopped
+    between the two still knows the days its items have left.
     """
     staged = StagedItems(spark, f"{root}/staged")
-    mart = VersionedTable(spark, f"{root}/mart")
+    mart, touched_days = VersionedTable(spark, f"{root}/mart"), VersionedTable(spark, f"{root}/touched_days")
     products = marts.dim_products(products)
 
     def process(changed: DataFrame, batch_id: int) -> None:
@@ -92,11 +93,13 @@ def stream_daily_sales(spark: SparkSession, source: str, products: DataFrame,
         if version in mart.versions():
             return
         typed = staging.type_items(changed)
-        current = staged.items.read()
-        days = typed.select(F.to_date("data_item").alias(ITEM_DAY))
-        if current is not None:
-            days = days.union(current.join(typed.select("item_id"), "item_id", "left_semi").select(ITEM_DAY))
-        touched = [r[0] for r in days.distinct().collect()]
+        if version not in touched_days.versions():
+            current = staged.items.read()
+            days = typed.select(F.to_date("data_item").alias(ITEM_DAY))
+            if current is not None:
+                days = days.union(current.join(typed.select("item_id"), "item_id", "left_semi").select(ITEM_DAY))
+            touched_days.write(days.distinct(), version)
+        touched = [r[0] for r in touched_days.read(version).collect()]
         staged.upsert_typed(typed)
         values = [d for d in touched if d is not None]
         items = staged.items.read()

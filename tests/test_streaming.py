@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feira.plans import history, marts, staging
 from feira.schemas import CLIENTES, ITENS_PEDIDO, PAGINAS_API
 from feira.session import new_run_dir
 from feira.sources.raw import read_table
+from feira.sources.versions import VersionedTable
 from feira.streaming import customers, items, pages
 
 
@@ -64,6 +67,36 @@ def test_volume_and_sales_streams_equal_batch(spark):
     assert same(mart, marts.daily_sales(staging.stage_items(itens), marts.dim_products(products), custs))
 
 
+def test_sales_stream_stopped_between_items_and_mart_counts_moved_items_once(spark, monkeypatch):
+    itens = read_table(spark, tables(), "itens_pedido").select(*ITENS_PEDIDO.fieldNames())
+    oldest = itens.agg(F.min("_ingestion_date")).first()[0]
+    rows = itens.where((F.col("_ingestion_date") == oldest) & F.col("item_id").isNotNull()).limit(5).collect()
+    first = spark.createDataFrame(rows, itens.schema)
+    moved = first.withColumn("_ingestion_date", F.date_add("_ingestion_date", 1)) \
+        .withColumn("data_item", F.lit("2031-05-06 10:00:00").cast(first.schema["data_item"].dataType))
+    products = staging.stage_products(read_table(spark, tables(), "produtos"))
+    custs = staging.stage_customers(read_table(spark, tables(), "clientes"))
+    source, root = new_run_dir(spark, "src_stopped"), new_run_dir(spark, "stream_stopped")
+    land_by_day(spark, first, source)
+    items.stream_daily_sales(spark, source, products, custs, root)
+    land_by_day(spark, moved, source)
+    write = VersionedTable.write
+
+    def stop_at_mart(table, *args, **options):
+        if table.root.endswith("/mart"):
+            raise RuntimeError("stopped")
+        return write(table, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "write", stop_at_mart)
+        with pytest.raises(StreamingQueryException):
+            items.stream_daily_sales(spark, source, products, custs, root)
+    mart = items.stream_daily_sales(spark, source, products, custs, root)
+    assert {str(r[0])[:10] for r in mart.select("data").distinct().collect()} == {"2031-05-06"}
+    assert same(mart, marts.daily_sales(staging.stage_items(first.unionByName(moved)),
+                                        marts.dim_products(products), custs))
+
+
 def test_customer_snapshot_one_day_per_trigger(spark):
     clientes = read_table(spark, tables(), "clientes").select(*CLIENTES.fieldNames())
     source = new_run_dir(spark, "src_customers")
