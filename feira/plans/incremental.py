@@ -5,11 +5,10 @@ The staged items table is merged one ingestion day at a time: a high-water mark
 merge; each day's rows are reduced to the newest row per ``item_id``, typed, and upserted
 (matching keys replaced, the rest inserted, nothing deleted).
 
-The table is partitioned by item day and clustered by customer and product.  A merge rewrites
-only the day partitions it touches (``UpsertTable``): the days of the batch's items and the
-days where the batch's keys lived before, since an item whose time was corrected moves
-partitions.  A merge that dies half way is simply run again: the upsert of the same batch is
-idempotent.
+The table is partitioned by item day and clustered by customer and product.  A merge appends its
+batch, and now and then the batches are merged into the partitions (``UpsertTable``), since late
+items and corrections spread over most days.  A merge that dies half way is simply run again: the
+upsert of the same batch is idempotent.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ class StagedItems:
                                  cluster_by=["cliente_id", "produto_id"])
 
     def current(self) -> DataFrame | None:
-        """The table as of now; re-read it after a later merge (merges rewrite files in place)."""
+        """The table as of now; later merges do not change what was read."""
         df = self.items.read()
         return df.select(*STAGED_ITEM_COLUMNS) if df is not None else None
 

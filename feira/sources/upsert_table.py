@@ -1,26 +1,30 @@
 """A partitioned Parquet table kept current by key-based upserts.
 
 ``upsert(batch)`` replaces every row whose key appears in the batch (a key may own several rows,
-for example all orders of one API page; NULL key values match each other) and inserts the rest.  Only the partitions the batch
-touches are rewritten: the partitions of the batch rows and those where its keys lived before.
-Their new content is first written to a scratch folder under ``spark.checkpoint.dir`` (plain
-files, lineage cut), then swapped in with a dynamic partition overwrite, so the table is never
-read and overwritten by the same job and a lost executor never recomputes from replaced files.  Replaying a
-batch (after a restart) writes the same content again, so upserts are idempotent.
+for example all orders of one API page; NULL key values match each other) and inserts the rest.
+
+A batch is appended as it is, so an upsert writes about as much as it brings, however many
+partitions its keys lie in.  Readers merge: of each key, the rows of its newest batch count.  Once
+the batches hold half as many bytes as the partitioned base, both are written as a new base.
+
+Every batch and every base is a folder of its own that counts from the moment its write is
+committed, and no file is ever replaced.  A write that stops half way leaves the table as it was,
+and replaying a batch brings the same rows again.  Older bases, and batches up to the current
+base, stay for readers that still use them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feira.session import use_utc, work_dir
+from feira.session import use_utc
+from feira.sources.versions import VersionedTable
 
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+BATCH = "_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,64 +41,49 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                  partition: str, cluster_by: Sequence[str] = (), rows_per_file: int = 1_000_000):
         use_utc(spark)
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.keys, self.partition = list(keys), partition
-        self.cluster_by, self.rows_per_file = list(cluster_by), rows_per_file
+        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.partition, self.cluster_by, self.rows_per_file = partition, list(cluster_by), rows_per_file
+        self.bases = VersionedTable(spark, f"{path.rstrip('/')}/base")
+        self.batches = VersionedTable(spark, f"{path.rstrip('/')}/batches")
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+    def _later_batches(self) -> list[str]:
+        """Paths of the batches that the current base does not hold yet."""
+        base = self.bases.latest() or ""
+        return [self.batches.path(name) for name in self.batches.versions() if name > base]
 
     def read(self) -> DataFrame | None:
-        if not self.exists():
+        """The table as of now; later upserts do not change what was read."""
+        base, batches = self.bases.latest(), self._later_batches()
+        if base is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
-
-    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        """Range-partition on (partition, cluster columns): busy partitions spread over tasks,
-        quiet ones share a task, and rows come out clustered within each file."""
-        width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        order = [self.partition] + self.cluster_by
-        writer = (df.repartitionByRange(width, *order).sortWithinPartitions(*order)
-                  .write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file)
-                  .partitionBy(self.partition))
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
-    def _matches(self, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on the key columns, NULL equal to NULL."""
-        renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
-        cond = None
-        for k in self.keys:
-            part = table[k].eqNullSafe(renamed[f"_key_{k}"])
-            cond = part if cond is None else cond & part
-        return table.join(renamed, cond, how)
+        table = self.spark.read.schema(self.schema).parquet(self.bases.path(base)) \
+            .select(*self.schema.fieldNames())
+        if not batches:
+            return table
+        changes = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])) \
+            .parquet(*batches)
+        newest = changes.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]) \
+            .agg(F.max(BATCH).alias("_newest"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in self.keys]
+        current = changes.join(newest, [*same_key, F.col(BATCH) == F.col("_newest")], "left_semi")
+        return table.join(newest, same_key, "left_anti").unionByName(current.drop(BATCH))
 
     def upsert(self, batch: DataFrame) -> None:
+        number = max(int(table.latest() or 0) for table in (self.bases, self.batches)) + 1
         batch = batch.select(*self.schema.fieldNames())
-        table = self.read()
-        if table is None:
-            self._write(batch, self.path, dynamic=False)
+        if self.bases.latest() is None:
+            self._write_base(batch, number)
             return
-        keys = batch.select(*self.keys).distinct()
-        old = self._matches(table, keys, "left_semi").select(self.partition)
-        touched = [r[0] for r in old.union(batch.select(self.partition)).distinct().collect()]
-        values = [v for v in touched if v is not None]
-        col = F.col(self.partition)
-        scope = col.isin(values) if values else F.lit(False)
-        if None in touched:
-            scope = scope | col.isNull()
-        content = self._matches(table.where(scope), keys, "left_anti").unionByName(batch)
-        scratch = f"{work_dir(self.spark)}/feira/scratch/{uuid.uuid4().hex}"
-        content.write.parquet(scratch)
-        content = self.spark.read.schema(self.schema).parquet(scratch)
-        self._write(content, self.path, dynamic=True)
-        kept = {r[0] for r in content.select(self.partition).distinct().collect()}
-        for emptied in set(touched) - kept:
-            self._empty(emptied)
-
-    def _empty(self, value) -> None:
-        """A touched partition whose rows all moved away is replaced by an empty file."""
-        name = HIVE_NULL if value is None else str(value)
-        empty = self.spark.createDataFrame([], self.schema).drop(self.partition)
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{self.partition}={name}")
+        self.batches.write(batch.withColumn(BATCH, F.lit(number).cast("long")), f"{number:012d}",
+                           sort_within=[self.partition, *self.cluster_by])
+        if 2 * sum(map(self._size, self._later_batches())) > self._size(self.bases.path(self.bases.latest())):
+            self._write_base(self.read(), number)
+
+    def _write_base(self, rows: DataFrame, number: int) -> None:
+        """Busy partitions spread over tasks, quiet ones share a task, and rows are clustered."""
+        self.bases.write(rows, f"{number:012d}", partition_by=[self.partition],
+                         sort_within=self.cluster_by, max_records_per_file=self.rows_per_file)
+
+    def _size(self, path: str) -> int:
+        fs, jpath = _fs(self.spark, path)
+        return fs.getContentSummary(jpath).getLength()

@@ -61,4 +61,4 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
