@@ -12,8 +12,8 @@ with the same sample form a block.
 3. Only in the others, which lie at the edges of repeated passages, is every position compared.
 
 Comparisons go through disk-backed shuffles as packed arrays of fingerprints (96 bits for blocks,
-64 and more for positions).  Each task first settles what repeats within its own batch and sends
-one of each equal string, so a passage that stands in most documents costs little more than a
+64 and more for positions).  Each task first settles what repeats within what it has gathered and
+sends one of each equal string, so a passage that stands in most documents costs little more than a
 rare one, and no task gathers all its places.
 """
 
@@ -38,6 +38,10 @@ SENT = 16
 #: A block's state: all its strings repeat; its positions take part in comparisons; others that
 #: share its bytes were not sent.
 WHOLE, COMPARE, MORE = 1, 2, 4
+#: Positions that a task gathers before it settles and sends them, which bounds its memory.
+GATHERED = 3_000_000
+#: Parts sent in one go.
+PARTS_AT_ONCE = 8
 INDEX_BITS = np.uint64(24)
 PACKED = "part int, settled boolean, data binary"
 BLOCK = np.dtype([("shared", "<u8"), ("full", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("size", "u1"),
@@ -110,15 +114,18 @@ def _distinct(found: np.ndarray, *keys: str) -> np.ndarray:
     return found[changes(found, *keys, "doc", "start")]
 
 
-def _packed(found: np.ndarray, part: np.ndarray, settled: bool) -> pa.RecordBatch:
+def _packed(found: np.ndarray, part: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
     """One row per part; values stand column by column, which compresses better."""
     order = np.lexsort((found["start"], found["doc"], part))
     at, first = np.unique(part[order], return_index=True)
-    groups = np.split(found[order], first[1:]) if len(at) else []
-    data = [b"".join(g[name].tobytes() for name in g.dtype.names) for g in groups]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(at, pa.int32()), pa.array([settled] * len(at), pa.bool_()), pa.array(data, pa.binary())],
-        ["part", "settled", "data"])
+    groups = np.split(order, first[1:])
+    for i in range(0, len(at), PARTS_AT_ONCE):
+        here = at[i:i + PARTS_AT_ONCE]
+        data = [b"".join(found[name][rows].tobytes() for name in found.dtype.names)
+                for rows in groups[i:i + PARTS_AT_ONCE]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(here, pa.int32()), pa.array([settled] * len(here), pa.bool_()), pa.array(data, pa.binary())],
+            ["part", "settled", "data"])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +162,9 @@ def _send_blocks(parts: int):
             found["state"] |= np.where(_group_sums(changes(found, "shared")) > SENT, MORE, 0).astype("u1")
             rest, found = found[rank >= SENT], found[rank < SENT]
             rest["state"] |= COMPARE
-            yield _packed(found, (found["shared"] % np.uint64(parts)).astype(int), False)
+            yield from _packed(found, (found["shared"] % np.uint64(parts)).astype(int), False)
             settled = np.concatenate([again, rest])
-            yield _packed(settled, settled["doc"] % parts, True)
+            yield from _packed(settled, settled["doc"] % parts, True)
     return send
 
 
@@ -189,7 +196,7 @@ def _positions(doc: int, text: np.ndarray, start: np.ndarray, size: np.ndarray,
             rows = np.zeros(len(at), POSITION)
             rows["key"] = one.of(one.sums(piece), at, at + LENGTH)
             rows["doc"], rows["start"] = doc, at + low
-            yield rows, (two.of(two.sums(piece), at, at + LENGTH) % np.uint64(parts)).astype(int)
+            yield rows, (two.of(two.sums(piece), at, at + LENGTH) % np.uint64(parts)).astype(np.int32)
 
 
 def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,26 +212,40 @@ def _bytes(text: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(text.as_buffer()), np.uint8)
 
 
+def _settle_positions(sent: list[tuple[np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+    """Sends one of each equal string to be compared and the others as settled; empties ``sent``."""
+    if not sent:
+        return
+    found, part = (np.concatenate(x) for x in zip(*sent))
+    sent.clear()
+    order = np.lexsort((found["start"], found["doc"], found["key"], part))
+    found, part = found[order], part[order]
+    del order
+    first = changes(found, "key", "doc", "start")
+    found, part = found[first], part[first]
+    first = changes(found, "key") | np.r_[True, np.diff(part) != 0]
+    found["state"] = _group_sums(first) > 1
+    settled, found, part = found[~first], found[first], part[first]
+    yield from _packed(found, part, False)
+    yield from _packed(settled, settled["doc"] % parts, True)
+
+
 def _send_positions(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, waiting = [], 0
         for batch in batches:
-            sent = []
             for doc, text, marked in zip(*(batch.column(c) for c in ("doc", "text", "blocks"))):
                 start, size, state = (np.asarray(marked.values.field(k)) for k in range(3))
                 compare = state & COMPARE > 0
-                if compare.any():
-                    sent += _positions(doc.as_py(), _bytes(text), start[compare], size[compare], parts)
-            if not sent:
-                continue
-            found, part = (np.concatenate(x) for x in zip(*sent))
-            order = np.lexsort((found["start"], found["doc"], found["key"], part))
-            found, part = found[order], part[order]
-            first = changes(found, "key", "doc", "start")
-            found, part = found[first], part[first]
-            first = changes(found, "key") | np.r_[True, np.diff(part) != 0]
-            found["state"] = _group_sums(first) > 1
-            yield _packed(found[first], part[first], False)
-            yield _packed(found[~first], found["doc"][~first] % parts, True)
+                if not compare.any():
+                    continue
+                for rows, part in _positions(doc.as_py(), _bytes(text), start[compare], size[compare], parts):
+                    if waiting + len(rows) > GATHERED:
+                        yield from _settle_positions(sent, parts)
+                        waiting = 0
+                    sent.append((rows, part))
+                    waiting += len(rows)
+        yield from _settle_positions(sent, parts)
     return send
 
 
