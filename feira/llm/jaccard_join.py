@@ -3,9 +3,10 @@
 Every text is a set of word n-grams.  Sets of similarity ``s`` or more differ in few elements,
 in at most ``(size a + size b) * (1 - s) / (1 + s)``.
 
-1. Sets of similar size (a band) are hashed into one bucket more than they may differ in, and the
-   hashes in a bucket are XORed.  Similar sets agree in at least one bucket (pigeonhole), so only
-   sets that share a bucket value are compared.
+1. Sets of similar size (a band) are hashed into more buckets than they may differ in, and the
+   hashes in a bucket are XORed.  Similar sets agree in the buckets left over (pigeonhole), so only
+   sets that share a bucket value are compared.  A set with so many empty buckets that it might
+   agree in these alone also sends its smallest hashes, of which similar sets share one.
 2. Sets that met are compared by bit sketches, into which each element toggles one bit: the
    Hamming distance is never more than the symmetric difference.  Of the pairs that pass, those
    that tie the group together without a circle are verified on the full sets.
@@ -106,6 +107,9 @@ class Measure:
 
     def __init__(self, words: int, percent: int):
         self.words, self.percent = words, percent
+        self.bounds = self.bands()
+        self.differ = self.difference(2 * self.bounds[1:])
+        self.spare = self.spare_buckets()
 
     def difference(self, sizes: np.ndarray) -> np.ndarray:
         """Most elements in which two linked sets of this total size differ."""
@@ -118,6 +122,18 @@ class Measure:
             bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // self.percent)))
         return np.array(bounds)
 
+    def spare_buckets(self) -> np.ndarray:
+        """How many buckets of each band linked sets agree in at least, less one.
+
+        About as many as stay empty in the band's smallest sets, so that few sets have more.
+        """
+        least, spare = np.r_[1, self.bounds[:-2]], np.zeros(len(self.differ), np.int64)
+        for _ in range(6):
+            buckets = self.differ + 1 + spare
+            empty = buckets * np.exp(-least / buckets)
+            spare = np.minimum(np.ceil(empty + np.sqrt(empty)).astype(np.int64), self.differ)
+        return spare
+
 
 def set_id(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One number for each set, 0 for the empty one."""
@@ -126,24 +142,32 @@ def set_id(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def bucket_values(grams, starts, measure: Measure) -> tuple[np.ndarray, np.ndarray]:
-    """XORs of the buckets of every set in its band and the next, and the set of each."""
+    """Values of which linked sets share one, and the set of each.
+
+    They are the XORs of a set's buckets in its band and the next.  Sets that may agree with
+    linked ones in empty buckets alone add their smallest hashes.
+    """
     sizes = np.diff(starts)
     of = np.repeat(np.arange(len(sizes)), sizes)
-    bounds = measure.bands()
-    own = np.maximum(np.searchsorted(bounds, sizes, "right") - 1, 0)
-    values, owners = [], []
+    own = np.maximum(np.searchsorted(measure.bounds, sizes, "right") - 1, 0)
+    values, owners, sparse = [], [], np.zeros(len(sizes), bool)
     for band in (own, own + 1):  # sets that meet in a band are smaller than its upper bound
-        buckets = (measure.difference(2 * bounds[band + 1]) + 1).astype(np.uint64)
-        bucket = ((grams >> np.uint64(32)) * buckets[of]) >> np.uint64(32)
+        buckets = measure.differ[band] + 1 + measure.spare[band]
+        bucket = ((grams >> np.uint64(32)) * buckets.astype(np.uint64)[of]) >> np.uint64(32)
         first = np.ones(len(grams), bool)
         first[1:] = (bucket[1:] != bucket[:-1]) | (of[1:] != of[:-1])
         first = np.flatnonzero(first)
+        sparse |= buckets - np.bincount(of[first], minlength=len(sizes)) > measure.spare[band]
         if len(first):
             place = bucket[first] + (band[of[first]].astype(np.uint64) << np.uint64(40))
             values.append(mixed(np.bitwise_xor.reduceat(grams, first) + mixed(place)))
             owners.append(of[first])
-    return (np.concatenate(values), np.concatenate(owners)) if values else \
-        (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    # Linked sets share percent % of either one, so not all of that can lie behind these hashes.
+    smallest = sizes - -(-sizes * measure.percent // 100) + 1
+    sent = np.flatnonzero(sparse[of] & (np.arange(len(grams)) - starts[of] < smallest[of]))
+    values.append(mixed(grams[sent]))
+    owners.append(of[sent])
+    return np.concatenate(values), np.concatenate(owners)
 
 
 def sketch(grams: np.ndarray, measure: Measure) -> bytes:

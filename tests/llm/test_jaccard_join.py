@@ -45,6 +45,20 @@ def test_components_match_all_pairs(spark, words, percent):
     assert found == components(rows, words, percent)
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
+def test_no_link_between_short_texts_is_lost(spark, words, percent):
+    rng, rows, expected = random.Random(11), [], {}
+    for pair in range(0, 12_000, 2):  # words of their own, so that only the two texts can be linked
+        text = [f"w{pair}x{i}" for i in range(rng.randint(8, 20))]
+        more = text + [f"w{pair}y{i}" for i in range(rng.randint(1, 2))]
+        rows += [(pair, " ".join(text)), (pair + 1, " ".join(more))]
+        a, b = shingles(rows[-2][1], words), shingles(rows[-1][1], words)
+        expected[pair + 1] = pair if 100 * len(a & b) >= percent * len(a | b) else pair + 1
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, words, percent).collect()}
+    assert {i: found[i] for i in expected} == expected
+
+
 def test_keeps_one_of_each_group(odd_docs, no_docs):
     kept = jaccard_join.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
