@@ -1,7 +1,7 @@
 """URL filtering with allow and block rules, and boosted trees for URLs no rule covers.
 
 Rules name a host and the start of a path; a URL follows the longest rule that fits.  URLs that a
-rule decides are labelled examples: from a bounded sample of them, gradient-boosted trees learn
+rule decides are labelled examples: from a sample of them all, gradient-boosted trees learn
 to judge the rest by lexical features (lengths, depth, digits, entropy, parameters, and how often
 URLs under the same host ending are blocked).
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.common import let, saved
 
-#: Labelled URLs that the trees learn from, at most.
+#: Labelled URLs that the trees learn from, about, if the table has more.
 SAMPLE_ROWS = 20_000
 
 
@@ -87,6 +87,7 @@ def classify(pages: DataFrame, rules: list[UrlRule], id_column: str = "page_id",
     their chance for ``block``, also where a rule overrides it.  NULL and malformed URLs have an
     empty host and path and are judged by the trees.  If the rules label nothing, or everything
     alike, there is nothing to learn: the one label, or else ``allow``, holds for the rest.
+    Verdicts do not depend on the order of rows: a hash of URL and id picks what is learned from.
     """
     parts = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url")) \
         .withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
@@ -96,25 +97,37 @@ def classify(pages: DataFrame, rules: list[UrlRule], id_column: str = "page_id",
         .withColumn("ending", ending) \
         .select("*", *[v.cast("double").alias(k) for k, v in
                        features(F.col("url"), F.col("host"), F.col("path")).items()])
-    sample = saved(known.where("ruling is not null").limit(sample_rows)
-                   .withColumn("label", (F.col("ruling") == "block").cast("double")), "url_sample")
-    share = sample.agg(F.avg("label")).first()[0]
-    if share in (None, 0.0, 1.0):
+    labelled = known.where("ruling is not null").withColumn("label", (F.col("ruling") == "block").cast("double"))
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    total = sum(sizes.values())
+    share = sizes.get(1.0, 0) / max(total, 1)
+    if len(sizes) < 2:
         return known.select("page_id", "host", "path", "rule",
                             F.coalesce("ruling", F.lit("block" if share else "allow")).alias("verdict"),
-                            F.lit(share or 0.0).alias("score"))
+                            F.lit(share).alias("score"))
+    # Half the sample for each label, or more if the other has fewer rows; weights restore their shares.
+    rates = {label: min(1.0, max(sample_rows / 2, sample_rows - total + n) / n) for label, n in sizes.items()}
+    weights = {label: min(1.0, sample_rows / total) / rate for label, rate in rates.items()}
+
+    def by_label(values: dict[float, float]) -> Column:
+        return F.when(F.col("label") == 1, values[1.0]).otherwise(values[0.0])
+
+    sample = saved(labelled.withColumn("pick", F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 53)))
+                   .where(F.col("pick") < by_label(rates) * (1 << 53))
+                   .withColumn("weight", by_label(weights)), "url_sample")
     # Host endings seen in the sample, so no more than its rows; rare ones lean to the mean.
+    blocked, allowed = F.sum("label") * weights[1.0], F.sum(1 - F.col("label")) * weights[0.0]
     endings = saved(sample.groupBy(F.col("ending").alias("of")).agg(
-        ((F.sum("label") + 5 * share) / (F.count("*") + 5)).alias("ending_blocked")), "url_endings")
+        ((blocked + 5 * share) / (blocked + allowed + 5)).alias("ending_blocked")), "url_endings")
     names = [*features(F.col("url"), F.col("host"), F.col("path")), "ending_blocked"]
 
     def described(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(endings), F.col("ending") == F.col("of"), "left") \
             .fillna(share, ["ending_blocked"])
 
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7)
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight")
     model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]) \
-        .fit(described(sample).coalesce(4))
+        .fit(described(sample).coalesce(1).sortWithinPartitions("pick", "url", "page_id"))
     score = F.element_at(vector_to_array("probability"), 2)
     return model.transform(described(known)).select(
         "page_id", "host", "path", "rule",
