@@ -204,13 +204,13 @@ def _rows(schema: dict[str, tuple[pa.DataType, object]]) -> pa.RecordBatch:
 
 
 def _describe(measure: Measure):
-    """(doc_id, set, n_grams) of every text."""
+    """(row, doc_id, set, n_grams) of every text."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(set_id(grams, starts)), pa.array(np.diff(starts).astype(np.int64))],
-                ["doc_id", "set", "n_grams"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(set_id(grams, starts)),
+                 pa.array(np.diff(starts).astype(np.int64))], ["row", "doc_id", "set", "n_grams"])
     return describe
 
 
@@ -247,16 +247,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(measure: Measure):
-    """Sets and sketches of texts, for those whose set is the expected one."""
+    """Sets and sketches of texts."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
-            ids = set_id(grams, starts)
             sets = [grams[a:b] for a, b in zip(starts, starts[1:])]
-            ok = np.flatnonzero(ids == np.asarray(batch.column("set")))
-            yield _rows({"set": (pa.int64(), ids[ok]), "n_grams": (pa.int64(), np.diff(starts)[ok]),
-                         "sketch": (pa.binary(), [sketch(sets[i], measure) for i in ok]),
-                         "grams": (pa.binary(), [sets[i].tobytes() for i in ok])})
+            yield _rows({"set": (pa.int64(), set_id(grams, starts)), "n_grams": (pa.int64(), np.diff(starts)),
+                         "sketch": (pa.binary(), [sketch(x, measure) for x in sets]),
+                         "grams": (pa.binary(), [x.tobytes() for x in sets])})
     return full
 
 
@@ -327,29 +325,22 @@ def _compare(measure: Measure, every: bool):
 PAIRS = "a bigint, b bigint"
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
-    """Per document: ``doc_id, n_shingles, component_id``.
+def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
+    """``row, doc_id, set, n_grams, tie`` of saved ``(row, doc_id, text)``; linked texts have one tie.
 
-    Two texts are linked if the sets of their ``words``-grams have ``percent`` % of their union in
-    common or more; ``component_id`` is the smallest id reachable by links.  Words are split at
-    white space, with A to Z in lower case; a shorter text is one n-gram.  NULL, empty and blank
-    texts have no n-grams and are alone, as a component of their own id.  NULL ids count as larger
-    than any other.  Equal ids stand for one document each time they occur.
+    Rows are told apart by ``row``, since ids may be missing or stand for several texts.
     """
-    spark, measure = docs.sparkSession, Measure(words, percent)
+    spark = texts.sparkSession
     ship_package(spark)
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    slim = saved(texts.mapInArrow(_describe(measure), "doc_id bigint, set bigint, n_grams bigint"), "sets")
+    slim = saved(texts.mapInArrow(_describe(measure), "row bigint, doc_id bigint, set bigint, n_grams bigint"), "sets")
     met = saved(texts.select("text").mapInArrow(_send_values(measure, 4 * shuffles), "part int, data binary")
                 .repartition(shuffles, "part").mapInArrow(_meet, "value bigint, set bigint, low bigint"), "met")
 
     # One text for each set that met another.
-    chosen = met.select("set").distinct().join(slim.groupBy("set").agg(F.max("doc_id").alias("id")), "set")
-    full = saved(texts.join(chosen, F.col("doc_id") == F.col("id")).select("set", "text")
-                 .mapInArrow(_full_sets(measure), "set bigint, n_grams bigint, sketch binary, grams binary")
-                 .dropDuplicates(["set"]), "full_sets")
+    chosen = met.select("set").distinct().join(slim.groupBy("set").agg(F.min("row").alias("row")), "set")
+    full = saved(texts.join(chosen, "row", "left_semi").select("text").mapInArrow(
+        _full_sets(measure), "set bigint, n_grams bigint, sketch binary, grams binary"), "full_sets")
 
     def with_both(pairs: DataFrame, **columns: str) -> DataFrame:
         for side in ("a", "b"):
@@ -377,9 +368,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         links = saved(links.unionByName(verified(pairs)).distinct(), "links")
 
     ties = components(links)
-    owners = slim.join(ties, F.col("set") == F.col("node"), "left") \
-        .select("doc_id", "set", "n_grams", F.coalesce("component", "set").alias("tie"))
-    owners = saved(owners, "owners")
+    return saved(slim.join(ties, F.col("set") == F.col("node"), "left").select(
+        "row", "doc_id", "set", "n_grams", F.coalesce("component", "set").alias("tie")), "owners")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """Per document: ``doc_id, n_shingles, component_id``.
+
+    Two texts are linked if the sets of their ``words``-grams have ``percent`` % of their union in
+    common or more; ``component_id`` is the smallest id reachable by links.  Words are split at
+    white space, with A to Z in lower case; a shorter text is one n-gram.  NULL, empty and blank
+    texts have no n-grams and are alone, as a component of their own id.  NULL ids count as larger
+    than any other.  Equal ids stand for one document each time they occur.
+    """
+    texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"),
+                              F.col(text_column).alias("text")), "texts")
+    owners = _tied(texts, Measure(words, percent))
     smallest = saved(owners.groupBy(F.col("tie").alias("of")).agg(F.min("doc_id").alias("low")), "smallest")
     return owners.join(smallest, F.col("tie") == F.col("of")).select(
         "doc_id", F.col("n_grams").alias("n_shingles"),
@@ -388,9 +393,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """The documents without near-duplicates of others: of each component, the smallest id stays."""
-    found = near_duplicates(docs, words, percent, id_column, text_column)
-    dropped = found.where("component_id < doc_id or (doc_id is null and component_id is not null)") \
-        .select(F.col("doc_id").alias("dropped_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
-    return rows.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")), "left_anti").select("row.*")
+    """The documents without near-duplicates of others: of each component, one with the smallest id stays.
+
+    Links are those of ``near_duplicates``; a document without an id stays if its component has none.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    owners = _tied(rows.select("row", F.col("doc")[id_column].cast("long").alias("doc_id"),
+                               F.col("doc")[text_column].alias("text")), Measure(words, percent)).where("n_grams > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set", "row"))
+    stays = saved(owners.groupBy(F.col("tie").alias("of")).agg(first["row"].alias("stays")), "stays")
+    dropped = owners.join(stays, F.col("tie") == F.col("of")).where("row <> stays").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -65,3 +65,13 @@ def test_keeps_one_of_each_group(odd_docs, no_docs):
     ids = [r.doc_id for r in kept.collect()]
     assert {100, 101, 102, 103, 104, 105, 106} <= set(ids) and 107 not in ids
     assert jaccard_join.keep_one_of_each(no_docs).count() == 0
+
+
+def test_rows_with_missing_or_equal_ids_are_told_apart(spark, odd_docs):
+    assert "no id" in [r.text for r in jaccard_join.keep_one_of_each(odd_docs).collect()]
+    one, two, other = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, one), (2, one + " more"), (2, other), (None, two), (None, two + " more"), (None, "alone"), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in jaccard_join.keep_one_of_each(docs).collect()]
+    assert len(kept) == 5 and {(1, one), (2, other), (None, "alone"), (3, "")} < {*kept}
+    assert len({*kept} & {(None, two), (None, two + " more")}) == 1
