@@ -8,11 +8,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.llm import (
-    bpe, exact_dedup, jaccard_join, language_id, quality_rules, repeated_spans, sharding, source_mix, url_filter, warc,
+    bpe, centroids, exact_dedup, jaccard_join, language_id, license_scan, quality_rules, repeated_spans, sharding,
+    source_mix, url_filter, warc,
 )
 from feira.session import new_run_dir
 
@@ -116,3 +117,29 @@ def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of every document, and where phrases that mark it as licensed stand."""
+    found = license_scan.scan(_table(spark, tables_dir, "documents"))
+    marks = F.filter("found", lambda m: m["label"].isin([n.label for n in license_scan.PHRASES]))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda m: m["label"]))), ",")
+
+    starts = F.transform("marks", lambda m: m["start"].cast("long"))
+    return found.withColumn("marks", marks).select(
+        "doc_id", "n_words", F.size("marks").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("marks")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how tight its cluster and the whole grouping are."""
+    members, found = centroids.clusters(_table(spark, tables_dir, "embeddings"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy())  # one row per centroid
+    described = found.select("cluster", "centroid_sha256", F.col("cluster_inertia").try_cast("long"),
+                             total.try_cast("long").alias("inertia"))
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
