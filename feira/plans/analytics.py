@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import clean_text, fill_label, line_amount, round_money
 from feira.operators.dedup import dedup_latest
-from feira.plans import marts, staging
+from feira.plans import history, marts, staging
 from feira.plans.marts import NO_CATEGORY, NO_SEGMENT, category_means, gap_percent
 from feira.sources.raw import read_table
 
@@ -218,6 +218,80 @@ def revenue_as_of_day(itens: DataFrame) -> DataFrame:
                     round_money(F.when(F.col("na") > 0, F.col("amount"))).alias("receita_total")))
 
 
+def segments_over_time(history: DataFrame) -> DataFrame:
+    """One row per customer: its segments with the time each began, in order.
+
+    A customer has at most one version per ingestion day, so the list stays short.
+    """
+    return history.groupBy("cliente_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "segmento"))).alias("_segments"))
+
+
+def revenue_by_segment_at_sale(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Items and revenue per month, by the customer's segment at the sale and by the current one.
+
+    Items before the first version count for that one, items without a time for the current one.
+    Items meet one row per customer, which holds all versions, instead of one row per version.
+    """
+    segments = F.col("_segments")
+    begun = F.filter(segments, lambda v: v["valid_from"] <= F.col("data_item"))
+    current = F.get(segments, F.size(segments) - 1)
+    at_sale = F.when(F.col("data_item").isNull(), current) \
+        .otherwise(F.coalesce(F.get(begun, F.size(begun) - 1), F.get(segments, 0)))
+    placed = items.select("cliente_id", "data_item", "quantidade", "valor_unitario") \
+        .join(segments_over_time(history), "cliente_id", "left")
+    return (placed.groupBy(month_of("data_item").alias("month"),
+                           fill_label(at_sale["segmento"], NO_SEGMENT).alias("segmento_na_venda"),
+                           fill_label(current["segmento"], NO_SEGMENT).alias("segmento_atual"))
+            .agg(F.count(F.lit(1)).alias("itens"),
+                 F.sum(line_amount("quantidade", "valor_unitario")).alias("_receita"))
+            .select("month", "segmento_na_venda", "segmento_atual", "itens", revenue().alias("receita_total")))
+
+
+def basket_pairs_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of categories bought in one order, with support and lift.
+
+    An order is reduced to its set of categories and equal sets are counted, so pairs are formed
+    once per distinct set, however many orders or items it stands for.
+    """
+    baskets = (item_categories(items.where("pedido_id is not null").select("pedido_id", "produto_id"), products)
+               .groupBy("pedido_id").agg(F.sort_array(F.collect_set("categoria")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    with_a = baskets.select("n", "basket", F.explode("basket").alias("a"))
+    pairs = with_a.select("n", "a", F.explode(F.filter("basket", lambda b: b >= F.col("a"))).alias("b")) \
+        .groupBy("a", "b").agg(F.sum("n").alias("pedidos"))
+    alone = pairs.where("a = b")
+    orders = baskets.agg(F.sum("n").cast("double").alias("orders"))
+    return (pairs.where("a < b")
+            .join(alone.select("a", F.col("pedidos").alias("with_a")), "a")
+            .join(alone.select("b", F.col("pedidos").alias("with_b")), "b")
+            .join(F.broadcast(orders))
+            .select(F.col("a").alias("categoria_a"), F.col("b").alias("categoria_b"), "pedidos",
+                    (F.col("pedidos") / F.col("orders")).alias("support"),
+                    (F.col("pedidos") * F.col("orders") / (F.col("with_a").cast("double") * F.col("with_b")))
+                    .alias("lift")))
+
+
+def competitor_price_changes(offers: DataFrame) -> DataFrame:
+    """Every price change of a followed offer, with the day since which the old price had stood.
+
+    Spellings that differ in case or padding are one offer, and its price on a day is the lowest.
+    Days without a price are passed over.
+    """
+    per_day = (offers.where(F.col("preco").isNotNull() & ~F.isnan("preco"))
+               .groupBy(clean_text("produto", "lower").alias("produto"), clean_text("loja", "lower").alias("loja"),
+                        F.col("_ingestion_date").alias("ingestion_date"))
+               .agg(F.min("preco").alias("preco_novo")))
+    of_offer = Window.partitionBy("produto", "loja").orderBy("ingestion_date")
+    runs = per_day.withColumn("_before", F.lag("preco_novo").over(of_offer)) \
+        .where("_before is null or _before <> preco_novo")
+    old, new = F.col("preco_anterior"), F.col("preco_novo")
+    return (runs.withColumn("anterior_desde", F.lag("ingestion_date").over(of_offer))
+            .where("anterior_desde is not null").withColumnRenamed("_before", "preco_anterior")
+            .select("produto", "loja", "ingestion_date", "preco_anterior", "preco_novo",
+                    (F.try_divide(new - old, old) * 100).alias("variacao_percentual"), "anterior_desde"))
+
+
 # -- jobs ---------------------------------------------------------------------------------
 
 
@@ -332,3 +406,16 @@ def stale_competitor_offers(precos: DataFrame, min_days: int = 3) -> DataFrame:
 
 def stale_competitor_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_competitor_offers(read_table(spark, tables_dir, "precos_concorrentes"))
+
+
+def revenue_by_segment_at_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_segment_at_sale(
+        _items(spark, tables_dir), history.customer_history(read_table(spark, tables_dir, "clientes")))
+
+
+def basket_pairs_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket_pairs_by_category(_items(spark, tables_dir), _products(spark, tables_dir))
+
+
+def competitor_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competitor_price_changes(read_table(spark, tables_dir, "ofertas_acompanhadas"))

@@ -43,6 +43,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "precos_concorrentes": PRECOS_CONCORRENTES,
     "paginas_api": PAGINAS_API,
     "paginas_concorrentes": PAGINAS_CONCORRENTES,
+    "paginas_api_dias": PAGINAS_API,
+    "ofertas_acompanhadas": PRECOS_CONCORRENTES,
 }
 
 # Snapshot tables landed once per ingestion day, with audit columns.

@@ -76,21 +76,24 @@ def _valid_text(text: str) -> str:
     return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def read_body(body: str | None) -> dict | None:
+    """The JSON object of a reply body if it holds a ``data`` array, else None."""
+    try:
+        doc = json.loads(body or "", parse_int=_JsonInt, parse_float=_JsonNumber,
+                         parse_constant=_JsonNumber)
+    except (ValueError, RecursionError):
+        return None
+    return doc if isinstance(doc, dict) and isinstance(doc.get("data"), list) else None
+
+
 def decode_body(body: str | None) -> dict:
     """Decode one reply body into its orders, keeping literal number text.
 
     A body that is no JSON, or nested too deeply to read, is no data page.
     """
-    empty = {"is_data_page": False, "total_records": None, "orders": [], "non_objects": 0}
-    if body is None:
-        return empty
-    try:
-        doc = json.loads(body, parse_int=_JsonInt, parse_float=_JsonNumber,
-                         parse_constant=_JsonNumber)
-    except (ValueError, RecursionError):
-        return empty
-    if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
-        return empty
+    doc = read_body(body)
+    if doc is None:
+        return {"is_data_page": False, "total_records": None, "orders": [], "non_objects": 0}
     orders, non_objects = [], 0
     for element in doc["data"]:
         if isinstance(element, dict):
@@ -186,6 +189,60 @@ def api_page_metrics(pages: DataFrame) -> DataFrame:
                     F.coalesce("null_produto_id", F.lit(0).cast("bigint")).alias("null_produto_id")))
 
 
+def _continued_batches(batches):
+    for batch in batches:
+        found = [read_body(b) for b in batch.column("body").to_pylist()]
+        more = pa.array([None if doc is None else doc.get("has_next") is True for doc in found], pa.bool_())
+        names = [n for n in batch.schema.names if n != "body"]
+        yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [more], names=names + ["has_next"])
+
+
+#: Pages among which gaps are searched at once; longer runs are searched in parallel pieces.
+PAGES_PER_PIECE = 100_000
+
+
+def page_gaps(pages: DataFrame, pages_per_piece: int = PAGES_PER_PIECE) -> DataFrame:
+    """Per fetch run, the unbroken ranges of pages of which no reply counts.
+
+    A run ends with its greatest page that got any reply, or one later if that page says that more
+    follow.  The failed replies of a range are counted, and the latest of them is dated.
+
+    Replies are reduced to one row per page first.  A range is all that lies between two pages that
+    count, so pages without any reply are never listed.
+    """
+    read = pages.where("page >= 1").select("run_id", F.col("page").cast("bigint").alias("page"), "page_id",
+                                           "fetched_at", "http_status", "body")
+    replies = read.mapInArrow(_continued_batches, T.StructType(
+        [f for f in read.schema.fields if f.name != "body"] + [T.StructField("has_next", T.BooleanType())]))
+    counts = (F.col("http_status") == 200) & F.col("has_next").isNotNull()
+    per_page = replies.groupBy("run_id", "page").agg(
+        F.coalesce(F.bool_or(counts), F.lit(False)).alias("landed"), F.count(F.lit(1)).alias("replies"),
+        F.max("fetched_at").alias("last_at"),
+        F.max(F.when(counts, F.struct("fetched_at", "page_id", "has_next")))["has_next"].alias("has_next"))
+    ends = per_page.groupBy("run_id").agg(F.max(F.struct("page", "has_next")).alias("last")).select(
+        "run_id", (F.col("last.page") + F.when(F.col("last.has_next"), 2).otherwise(1)).alias("page"),
+        F.lit(True).alias("landed"))
+    marks = per_page.select("run_id", "page", "landed", "replies", "last_at") \
+        .unionByName(ends, allowMissingColumns=True) \
+        .withColumn("piece", F.floor(F.col("page") / pages_per_piece))
+
+    landed = F.when(F.col("landed"), F.col("page"))
+    earlier = Window.partitionBy("run_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = marks.groupBy("run_id", "piece").agg(F.max(landed).alias("top")) \
+        .select("run_id", "piece", F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("start"))
+    before = Window.partitionBy("run_id", "piece").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    placed = marks.withColumn("before", F.max(landed).over(before)).join(pieces, ["run_id", "piece"]) \
+        .withColumn("after", F.coalesce("before", "start"))
+    failed = ~F.col("landed")
+    return placed.groupBy("run_id", "after").agg(
+        F.max(landed).alias("next"), F.sum(F.when(failed, F.col("replies"))).alias("failed"),
+        F.max(F.when(failed, F.col("last_at"))).alias("last_reply_at")) \
+        .where("next > after + 1").select(
+            "run_id", (F.col("after") + 1).alias("from_page"), (F.col("next") - 1).alias("to_page"),
+            (F.col("next") - F.col("after") - 1).alias("pages"),
+            F.coalesce("failed", F.lit(0)).alias("failed_replies"), "last_reply_at")
+
+
 def _json_string(text: F.Column) -> F.Column:
     """JSON text of a string value, quotes and escapes included."""
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]\z", 1)

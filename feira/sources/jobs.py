@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.sources import html_pages
+from feira.sources import api_pages, html_pages
 from feira.sources.raw import read_table
 
 
@@ -30,3 +30,8 @@ def offer_strategy_yields_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rejected_competitor_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_pages.rejected_pages(_by_rule(spark, tables_dir))
+
+
+def api_page_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of sales API pages that every fetch run still lacks."""
+    return api_pages.page_gaps(read_table(spark, tables_dir, "paginas_api_dias"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW = ["clientes", "produtos", "itens_pedido", "pedidos", "precos_concorrentes",
-       "paginas_api", "paginas_concorrentes"]
+       "paginas_api", "paginas_concorrentes", "paginas_api_dias", "ofertas_acompanhadas"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
