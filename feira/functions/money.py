@@ -25,8 +25,8 @@ def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
     """
     units, price = _col(quantity).try_cast("decimal(19,0)"), to_decimal9(unit_price)
     fraction = price % F.lit(1)
-    whole = (price - fraction).try_cast("decimal(19,0)")
-    return (units * whole).try_cast("decimal(37,9)") + units * fraction.try_cast("decimal(9,9)")
+    whole = (price - fraction).try_cast("decimal(29,0)")
+    return F.try_multiply(units, whole).try_cast("decimal(37,9)") + units * fraction.try_cast("decimal(9,9)")
 
 
 def round_money(c: Column | str, places: int = 2) -> Column:

@@ -13,7 +13,9 @@ so the tests read a written table instead of recomputing its plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,13 @@ from feira.sources import sinks
 from feira.sources.raw import read_table, table_exists
 
 ACCEPTED_STATUS = quality.ACCEPTED_STATUS
+#: Data tests that are not named after the model they read.
+SINGULAR_TESTS = {"assert_itens_pedido_sem_valores_negativos": "stg_itens_pedido",
+                  "assert_clientes_unicos_por_cpf": "stg_clientes"}
+REPORT = "check string, severity string, passed boolean, observed bigint"
+#: Models that other teams read; staged tables only feed them.
+PUBLIC_MODELS = ("clientes_scd", "dim_clientes", "dim_produtos", "fct_vendas_diarias",
+                 "mart_pedidos_status_diario", "mart_gap_precos_categoria")
 
 
 def _persist(spark: SparkSession, df: DataFrame, root: str, name: str, version: str) -> DataFrame:
@@ -34,67 +43,86 @@ def _persist(spark: SparkSession, df: DataFrame, root: str, name: str, version:
     return sinks.materialize(spark, df, name, f"{root}/{name}", version)
 
 
-def build_models(spark: SparkSession, raw: dict[str, DataFrame], lake: str, version: str,
-                 incremental_items: bool = True) -> dict[str, DataFrame]:
-    """Stage, merge, snapshot and aggregate; every model is written once and read back."""
-    models: dict[str, DataFrame] = {}
-    pub = f"{lake}/models"
-    models["stg_clientes"] = _persist(spark, staging.stage_customers(raw["clientes"]), pub, "stg_clientes", version)
-    models["stg_produtos"] = _persist(spark, staging.stage_products(raw["produtos"]), pub, "stg_produtos", version)
-    models["stg_pedidos"] = _persist(spark, staging.stage_orders(raw["pedidos"]), pub, "stg_pedidos", version)
-    models["stg_precos_concorrentes"] = _persist(
-        spark, staging.stage_competitor_prices(raw["precos_concorrentes"]), pub, "stg_precos_concorrentes", version)
-    if incremental_items:
-        items = incremental.merge_new_days(spark, raw["itens_pedido"], f"{lake}/staged_items",
-                                           backfill=True)
-    else:
-        items = _persist(spark, staging.stage_items(raw["itens_pedido"]), pub, "stg_itens_pedido", version)
-    models["stg_itens_pedido"] = items
-    if incremental_items:
-        hist = history.snapshot_customers_incremental(spark, raw["clientes"], f"{lake}/clientes_scd",
-                                                      backfill=True)
-    else:
-        hist = _persist(spark, history.customer_history(raw["clientes"]), pub, "clientes_scd", version)
-    models["clientes_scd"] = hist
-    models["dim_clientes"] = _persist(spark, history.dim_customers(hist), pub, "dim_clientes", version)
-    models["dim_produtos"] = _persist(spark, marts.dim_products(models["stg_produtos"]), pub, "dim_produtos", version)
-    return models
+class Model(NamedTuple):
+    """A table of the daily run: the models it reads, and how it is built and stored from them."""
+
+    parents: tuple[str, ...]
+    store: Callable[[dict[str, DataFrame]], DataFrame]
 
 
-# The models each mart is built from; a failed error-level test on one of them skips the mart.
-MART_INPUTS = {
-    "fct_vendas_diarias": ("stg_itens_pedido", "dim_produtos", "dim_clientes", "stg_produtos",
-                           "stg_clientes"),
-    "mart_pedidos_status_diario": ("stg_pedidos",),
-    "mart_gap_precos_categoria": ("dim_produtos", "stg_produtos", "stg_precos_concorrentes"),
-}
-
-
-def build_marts(spark: SparkSession, models: dict[str, DataFrame], lake: str, version: str,
-                skip: set[str] = frozenset()) -> dict[str, DataFrame]:
-    pub = f"{lake}/marts"
-    plans = {
-        "fct_vendas_diarias": lambda: marts.daily_sales(
-            models["stg_itens_pedido"], models["dim_produtos"], models["dim_clientes"]),
-        "mart_pedidos_status_diario": lambda: marts.daily_order_status(models["stg_pedidos"]),
-        "mart_gap_precos_categoria": lambda: marts.category_price_gap(
-            models["dim_produtos"], models["stg_precos_concorrentes"]),
+def daily_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, version: str,
+                 state_root: str | None = None) -> dict[str, Model]:
+    """All staged tables, dimensions and marts, each after the ones it reads.
+
+    Every model is written once, as a new version of its table under ``root``, and read back.  With
+    ``state_root``, the staged items and the customer history there only grow by the days they lack.
+    """
+    def plan(name: str, parents: tuple[str, ...], build: Callable[..., DataFrame]) -> Model:
+        return Model(parents, lambda built: _persist(
+            spark, build(*[built[p] for p in parents]), root, name, version))
+
+    def staged(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> Model:
+        return plan(name, (), lambda: build(raw[source]))
+
+    models = {
+        "stg_clientes": staged("stg_clientes", "clientes", staging.stage_customers),
+        "stg_produtos": staged("stg_produtos", "produtos", staging.stage_products),
+        "stg_pedidos": staged("stg_pedidos", "pedidos", staging.stage_orders),
+        "stg_precos_concorrentes": staged("stg_precos_concorrentes", "precos_concorrentes",
+                                          staging.stage_competitor_prices),
+        "stg_itens_pedido": staged("stg_itens_pedido", "itens_pedido", staging.stage_items),
+        "clientes_scd": plan("clientes_scd", ("stg_clientes",), lambda _: history.customer_history(raw["clientes"])),
+        "dim_clientes": plan("dim_clientes", ("clientes_scd",), history.dim_customers),
+        "dim_produtos": plan("dim_produtos", ("stg_produtos",), marts.dim_products),
+        "fct_vendas_diarias": plan("fct_vendas_diarias", ("stg_itens_pedido", "dim_produtos", "dim_clientes"),
+                                   marts.daily_sales),
+        "mart_pedidos_status_diario": plan("mart_pedidos_status_diario", ("stg_pedidos",), marts.daily_order_status),
+        "mart_gap_precos_categoria": plan("mart_gap_precos_categoria", ("dim_produtos", "stg_precos_concorrentes"),
+                                          marts.category_price_gap),
     }
-    return {name: _persist(spark, plan(), pub, name, version)
-            for name, plan in plans.items() if name not in skip}
+    if state_root:
+        models["stg_itens_pedido"] = Model((), lambda _: incremental.merge_new_days(
+            spark, raw["itens_pedido"], f"{state_root}/staged_items", backfill=True))
+        models["clientes_scd"] = Model(("stg_clientes",), lambda _: history.snapshot_customers_incremental(
+            spark, raw["clientes"], f"{state_root}/clientes_scd", backfill=True))
+    return models
+
+
+class Published(NamedTuple):
+    """What a run stored, the rows of its test report, and the failed tests behind each held-back model."""
+
+    tables: dict[str, DataFrame]
+    report: list
+    blocked_by: dict[str, list[str]]
 
 
-def failed_models(report: DataFrame, models: list[str]) -> set[str]:
-    """Models with a failed error-level test (singular tests map to the model they read)."""
-    singular = {"assert_itens_pedido_sem_valores_negativos": "stg_itens_pedido"}
-    failed = set()
-    for row in report.where(~F.col("passed") & (F.col("severity") == "error")).select("check").collect():
-        name = row[0]
-        if name in singular:
-            failed.add(singular[name])
-            continue
-        failed.update(m for m in models if f"_{m}_" in name)
-    return failed
+def tested_model(check: str, models: Iterable[str]) -> str:
+    """The model a data test belongs to."""
+    return SINGULAR_TESTS.get(check) or next(m for m in models if f"_{m}_" in check)
+
+
+def publish_tested(models: dict[str, Model]) -> Published:
+    """Stores every model whose ancestors pass their error-level tests.
+
+    Models are stored as soon as all they read is decided, and tested before anything reads them.  A
+    failed test holds back all descendants: they are neither built nor tested, and their tables stay
+    as the last run left them.
+    """
+    tables, report, blocked_by, failed = {}, [], {}, {}
+    waiting = dict(models)
+    while waiting:
+        ready = [name for name, model in waiting.items() if not waiting.keys() & set(model.parents)]
+        for name in ready:
+            parents = waiting.pop(name).parents
+            blocked_by[name] = sorted({test for p in parents for test in blocked_by[p] + failed.get(p, [])})
+            if not blocked_by[name]:
+                tables[name] = models[name].store(tables)
+        fresh = {name: tables[name] for name in ready if name in tables}
+        for row in quality_report(fresh).collect() if fresh else []:  # a few rows for each model
+            report.append(row)
+            if row["severity"] == "error" and not row["passed"]:
+                failed.setdefault(tested_model(row["check"], models), []).append(row["check"])
+    return Published(tables, report, {name: tests for name, tests in blocked_by.items() if tests})
 
 
 def _row_checks(model: str, df: DataFrame | None, items: list[tuple[str, str, str, F.Column]]):
@@ -106,7 +134,8 @@ def _row_checks(model: str, df: DataFrame | None, items: list[tuple[str, str, st
 
 def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     """One row per data test of the models present: check, severity, passed, observed."""
-    frames = []
+    spark = next(iter(models.values())).sparkSession
+    frames = [spark.createDataFrame([], "check string, severity string, observed bigint")]
 
     def unique(model, col):
         if model in models:
@@ -177,8 +206,8 @@ def lake_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
 def daily_run(spark: SparkSession, tables_dir: str, lake: str, run_id: str | None = None) -> DataFrame:
     """Run the whole day; returns one row per table with its row count and publish state.
 
-    Raw checks only report.  A mart whose input model failed an error-level test is not
-    built or published that day; the report says why.
+    Raw checks only report.  A failed error-level test of a model holds back everything built from
+    it that day; the report says why.
     """
     run_id = run_id or sinks.new_run_id()
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{run_id}"
@@ -191,24 +220,30 @@ def daily_run(spark: SparkSession, tables_dir: str, lake: str, run_id: str | Non
             (F.count_if(F.col("produto_id").isNull()) if t == "pedidos" else F.lit(0).cast("bigint")).alias("null_produto"))
         .select(F.lit(t).alias("table_name"), "*") for t in DAILY_TABLES]))
     _persist(spark, raw_checks, f"{lake}/reports", "raw_load_checks", version)
-    models = build_models(spark, raw, lake, version)
-    upstream = quality_report(models)
-    failed = failed_models(upstream, list(models))
-    blocked = {m for m, inputs in MART_INPUTS.items() if failed & set(inputs)}
-    built = build_marts(spark, models, lake, version, skip=blocked)
-    report = quality_report({**models, **built})
-    _persist(spark, report, f"{lake}/reports", "quality_report", version)
-    rows = [(name, df.count(), True) for name, df in {**models, **built}.items()]
-    rows += [(name, 0, False) for name in sorted(blocked)]
+    run = publish_tested(daily_models(spark, raw, f"{lake}/models", version, state_root=lake))
+    _persist(spark, spark.createDataFrame(run.report, REPORT), f"{lake}/reports", "quality_report", version)
+    rows = [(name, df.count(), True) for name, df in run.tables.items()]
+    rows += [(name, 0, False) for name in sorted(run.blocked_by)]
     return spark.createDataFrame(rows, "table_name string, rows bigint, published boolean")
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = new_run_dir(spark, "quality_report")
+    """Tests every model, whether or not the ones before it pass, and stores the report."""
+    raw = {t: read_table(spark, tables_dir, t) for t in DAILY_TABLES}
+    tables: dict[str, DataFrame] = {}
+    plans = daily_models(spark, raw, new_run_dir(spark, "quality_report"), "report")
+    for name, model in plans.items():
+        tables[name] = model.store(tables)
+    return sinks.publish(quality_report(tables), "quality_report")
+
+
+def publish_tested_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which models are published, and the failed tests that hold the others back."""
     raw = {t: read_table(spark, tables_dir, t) for t in DAILY_TABLES}
-    models = build_models(spark, raw, lake, "report", incremental_items=False)
-    models.update(build_marts(spark, models, lake, "report"))
-    return quality_report(models)
+    run = publish_tested(daily_models(spark, raw, sinks.published_root(spark), sinks.new_version_name()))
+    rows = [(name, "held_back" if name in run.blocked_by else "published", run.blocked_by.get(name, []))
+            for name in PUBLIC_MODELS]
+    return spark.createDataFrame(rows, "model string, state string, blocked_by array<string>")
 
 
 def daily_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from feira.operators.dedup import dedup_latest
 from feira.operators.scd2 import change_events, scd2_apply, scd2_replay
 from feira.plans import staging
 from feira.session import new_run_dir
+from feira.sources import sinks
 from feira.sources.raw import read_table
 from feira.sources.versions import VersionedTable
 
@@ -141,7 +142,7 @@ def snapshot_customer_history_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_customers(customer_history(read_table(spark, tables_dir, "clientes")))
+    return sinks.publish(dim_customers(customer_history(read_table(spark, tables_dir, "clientes"))), "dim_clientes")
 
 
 def customer_version_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

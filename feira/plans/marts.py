@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feira.functions import fill_label, line_amount, round_money, safe_ratio
 from feira.functions.money import decimal_ratio
 from feira.plans import staging
+from feira.sources import sinks
 from feira.sources.raw import read_table
 
 NO_CATEGORY = "sem_categoria"
@@ -98,22 +99,27 @@ def category_price_gap(products: DataFrame, stg_precos: DataFrame) -> DataFrame:
                     .alias("gap_percentual")))
 
 
+# -- jobs: each replaces its published table -----------------------------------------------
+
+
 def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = staging.stage_items(read_table(spark, tables_dir, "itens_pedido"))
     products = dim_products(staging.stage_products(read_table(spark, tables_dir, "produtos")))
     customers = staging.stage_customers(read_table(spark, tables_dir, "clientes"))
-    return daily_sales(items, products, customers)
+    return sinks.publish(daily_sales(items, products, customers), "fct_vendas_diarias")
 
 
 def daily_order_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_order_status(staging.stage_orders(read_table(spark, tables_dir, "pedidos")))
+    status = daily_order_status(staging.stage_orders(read_table(spark, tables_dir, "pedidos")))
+    return sinks.publish(status, "mart_pedidos_status_diario")
 
 
 def category_price_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = staging.stage_products(read_table(spark, tables_dir, "produtos"))
     offers = staging.stage_competitor_prices(read_table(spark, tables_dir, "precos_concorrentes"))
-    return category_price_gap(products, offers)
+    return sinks.publish(category_price_gap(products, offers), "mart_gap_precos_categoria")
 
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_products(staging.stage_products(read_table(spark, tables_dir, "produtos")))
+    products = dim_products(staging.stage_products(read_table(spark, tables_dir, "produtos")))
+    return sinks.publish(products, "dim_produtos")

@@ -14,6 +14,7 @@ from feira.functions import (
     parse_utc_timestamp, strip_amount, to_decimal9,
 )
 from feira.operators.dedup import dedup_latest
+from feira.sources import sinks
 from feira.sources.raw import read_table
 
 STAGED_ITEM_COLUMNS = ["item_id", "pedido_id", "cliente_id", "produto_id", "data_item",
@@ -125,4 +126,4 @@ def stage_competitor_prices_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def rebuild_items_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_items(read_table(spark, tables_dir, "itens_pedido"))
+    return sinks.publish(stage_items(read_table(spark, tables_dir, "itens_pedido")), "stg_itens_pedido")

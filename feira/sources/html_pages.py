@@ -3,7 +3,7 @@
 Three layout rules exist, tried in order per page; the first that yields any offer wins:
 
 * ``attributes`` - every element carrying a non-blank ``data-product`` attribute;
-* ``tables``     - every ``tr`` under a ``table`` whose cell text holds a price;
+* ``tables``     - every ``tr`` under a ``table`` whose first price can be read;
 * ``cards``      - every ``div``/``li``/``article`` whose text holds exactly one price and that
   has a title (``title``, ``data-product``, or the first heading/span/strong).
 
@@ -88,6 +88,7 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(_Node(tag, {k: ("" if v is None else v) for k, v in attrs}))
 
     def handle_endtag(self, tag):
+        self.text_open = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
@@ -185,10 +186,6 @@ def _offer(produto, loja, categoria, text) -> F.Column:
                     classify_stock(text).alias("estoque_status"))
 
 
-def _has_price(text: F.Column) -> F.Column:
-    return F.regexp_extract(text, PRICE_PATTERN, 0) != ""
-
-
 def offers_by_rule(candidates: DataFrame) -> DataFrame:
     """Per page, the offer arrays of the three rules and the winning rule."""
     c = F.col("candidates")
@@ -198,9 +195,10 @@ def offers_by_rule(candidates: DataFrame) -> DataFrame:
     rows = F.transform(c["rows"], lambda r: F.struct(r["cells"].alias("cells"),
                                                      F.array_join(r["cells"], " ").alias("t")))
     table_offers = F.transform(
-        F.filter(rows, lambda r: (F.size(r["cells"]) > 0) & _has_price(r["t"])),
+        F.filter(rows, lambda r: F.size(r["cells"]) > 0),
         lambda r: _offer(F.get(r["cells"], 0), F.get(r["cells"], 1), F.get(r["cells"], 2),
                          r["t"]))
+    table_offers = F.filter(table_offers, lambda o: o["preco"].isNotNull())
 
     def title(e):
         return F.coalesce(F.nullif(e["title"], F.lit("")), F.nullif(e["data_product"], F.lit("")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.sources import api_pages, html_pages
+from feira.sources import api_pages, html_pages, sinks
 from feira.sources.raw import read_table
 
 
@@ -29,7 +29,7 @@ def offer_strategy_yields_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rejected_competitor_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return html_pages.rejected_pages(_by_rule(spark, tables_dir))
+    return sinks.publish(html_pages.rejected_pages(_by_rule(spark, tables_dir)), "quarantined_pages")
 
 
 def api_page_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feira.session import work_dir
 from feira.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -122,6 +123,16 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, root: str | None
     return out
 
 
+def published_root(spark: SparkSession) -> str:
+    """The shared folder that holds the published tables."""
+    return f"{work_dir(spark)}/feira/published"
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Replaces the published table ``name`` by ``df`` and returns it as stored."""
+    return materialize(df.sparkSession, df, name, f"{published_root(df.sparkSession)}/{name}")
+
+
 def key_range_predicates(key: str, low: int, high: int, pieces: int) -> list[str]:
     """SQL predicates splitting ``key`` into contiguous ranges, plus one piece for NULL keys.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.functions import (
-    classify_stock, clean_text, extract_price, parse_flag, parse_locale_amount, parse_utc_date,
+    classify_stock, clean_text, extract_price, line_amount, parse_flag, parse_locale_amount, parse_utc_date,
     parse_utc_timestamp, strip_amount,
 )
 
@@ -91,3 +91,11 @@ def test_dates(spark):
               "2021", None]
     want = [dt.date(2021, 2, 24), dt.date(2021, 2, 24), None, None, None, None, None]
     assert evaluate(spark, values, parse_utc_date) == want
+
+
+def test_line_amounts_of_very_large_prices_are_exact(spark):
+    rows = [(3, "20000000000000000000.125"), (-2, "0.000000001"), (2, "9" * 28), (10 ** 18, "1234567890.5"), (None, "1")]
+    df = spark.createDataFrame([(q, Decimal(p)) for q, p in rows], "q bigint, p decimal(38,9)")
+    found = [r.v for r in df.select(line_amount("q", "p").alias("v")).collect()]
+    assert found == [Decimal("60000000000000000000.375"), Decimal("-0.000000002"), None,
+                     Decimal("1234567890500000000000000000"), None]

@@ -68,6 +68,20 @@ def test_pages_without_offers_are_rejected_not_failed(spark):
     assert {r.page_id for r in html_pages.winning_offers(by_rule).collect()} == {3}
 
 
+def test_rows_whose_price_cannot_be_read_are_skipped(spark):
+    rows = "".join(f"<tr><td>P{i}</td><td>L</td><td>C</td><td>{p}</td></tr>" for i, p in
+                   enumerate(["1.234.56", "1.234,56", "consulte", "7,50"]))
+    by_rule = html_pages.extract_offers(pages_df(spark, [f"<table>{rows}</table>"]))
+    found = html_pages.explode_offers(by_rule, "tables").orderBy("ordinal").collect()
+    assert [(r.ordinal, r.produto, r.preco) for r in found] == [(0, "P1", 1234.56), (1, "P3", 7.5)]
+
+
+def test_stray_end_tags_separate_text_nodes(spark):
+    by_rule = html_pages.extract_offers(pages_df(spark, ["<div title=Casa>Casa</x>10,50</div>"]))
+    assert html_pages.explode_offers(by_rule, "cards").first().preco == 10.5
+    assert html_pages.page_candidates("<p data-product=a>Casa</x>10,50</p>")["attrs"][0]["text"] == "Casa 10,50"
+
+
 def test_nested_tables_repeat_rows(spark):
     nested = "<table><tr><td><table><tr><td>Pá</td><td>L</td><td>C</td><td>12,00</td></tr></table></td></tr></table>"
     by_rule = html_pages.extract_offers(pages_df(spark, [nested]))
