@@ -73,6 +73,21 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+#: Run folders named by this process, the only ones it may delete.
+_run_dirs: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work folder for one run of one job."""
-    return f"{work_dir(spark)}/feira/{name}/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/feira/{name}/{uuid.uuid4().hex}"
+    _run_dirs.add(path)
+    return path
+
+
+def delete_run_dir(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that ``new_run_dir`` named in this process, once nothing reads it any more."""
+    if path not in _run_dirs:
+        raise ValueError(f"{path} is not a folder of this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _run_dirs.discard(path)
