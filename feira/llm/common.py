@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import shutil
 import tempfile
+import weakref
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.session import new_run_dir
+from feira.session import delete_run_dir, new_run_dir
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WORD_BREAKS = " \t\n\x0b\f\r"
@@ -60,15 +61,38 @@ def words(text: Column) -> Column:
         .otherwise(F.split(trimmed, r"[ \t-\r]+"))
 
 
+#: Settings under which tables are saved: shuffle files go as soon as a table is written, and Python
+#: workers get small batches, also of long texts.
+SPARING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+           "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_saved_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the cluster's shared work folder and read back.
 
     Later steps start from the files, so a lost executor costs no recomputation of what came
     before, and values such as row numbers stay the same in every later use.
     """
-    path = new_run_dir(rows.sparkSession, f"llm/{name}")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_run_dir(spark, f"llm/{name}")
+    before = {key: spark.conf.get(key) for key in SPARING}
+    try:
+        for key, value in SPARING.items():
+            spark.conf.set(key, value)
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _saved_at[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes saved tables of this run that no later step reads."""
+    for table in tables:
+        delete_run_dir(table.sparkSession, _saved_at.pop(table))
 
 
 def running_total(rows: DataFrame, group: str, cell: str, order: list[str], value: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.common import saved
+from feira.llm.common import discard, saved
 
 
 def are_stars(links: DataFrame) -> bool:
@@ -32,11 +32,13 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.join(lowest, F.col("u") == F.col("of")).where("v > u") \
             .select(F.col("v").alias("u"), F.least("low", "u").alias("v")).distinct()
         large = saved(large, "links")
+        discard(links)
         lowest = large.groupBy(F.col("u").alias("of")).agg(F.min("v").alias("low"))
         small = large.join(lowest, F.col("u") == F.col("of")) \
             .select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v")),
                                       F.struct("u", F.col("low").alias("v")))).alias("link")) \
             .select("link.*").where("u <> v").distinct()
         links = saved(small, "links")
+        discard(large)
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")) \
         .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.common import WORD_BREAKS, in_slices, saved, ship_package
+from feira.llm.common import WORD_BREAKS, discard, in_slices, saved, ship_package
 from feira.llm.components import components
 from feira.llm.fingerprints import PIECE, changes, fingerprints
 
@@ -34,7 +34,9 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: Bits of a sketch for each element in which two sets may differ.
 SKETCH_BITS = 32
 #: Bytes of text that a task turns into sets at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Sets of a group that are compared in one go; larger groups are split into blocks of this size.
+BLOCK = 1024
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -246,15 +248,23 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  "low": (pa.int64(), found["set"][first[group]][met])})
 
 
+def _sketches(measure: Measure):
+    """Sizes and sketches of texts."""
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            grams, starts = gram_sets(batch.column("text"), measure.words)
+            yield _rows({"set": (pa.int64(), set_id(grams, starts)), "n_grams": (pa.int64(), np.diff(starts)),
+                         "sketch": (pa.binary(), [sketch(grams[a:b], measure) for a, b in zip(starts, starts[1:])])})
+    return sketches
+
+
 def _full_sets(measure: Measure):
-    """Sets and sketches of texts."""
+    """The n-grams of texts."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
-            sets = [grams[a:b] for a, b in zip(starts, starts[1:])]
-            yield _rows({"set": (pa.int64(), set_id(grams, starts)), "n_grams": (pa.int64(), np.diff(starts)),
-                         "sketch": (pa.binary(), [sketch(x, measure) for x in sets]),
-                         "grams": (pa.binary(), [x.tobytes() for x in sets])})
+            yield _rows({"set": (pa.int64(), set_id(grams, starts)),
+                         "grams": (pa.binary(), [grams[a:b].tobytes() for a, b in zip(starts, starts[1:])])})
     return full
 
 
@@ -283,17 +293,34 @@ def _verify(measure: Measure):
     return verify
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come in the order of their ``group``, a batch or so at a time but no group in parts."""
+    waiting = []
+    for batch in batches:
+        group = batch.column("group").to_numpy()
+        last = int(np.searchsorted(group, group[-1])) if len(group) else 0
+        if last or (waiting and len(group) and waiting[-1].column("group")[-1].as_py() != group[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        if len(group):
+            waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _compare(measure: Measure, every: bool):
     """Pairs of different components within groups that pass by their sketches.
 
-    Rows come in the order of their bucket value.  Unless ``every`` pair is asked for, each set
-    names its nearest one only.
+    Rows come in the order of their group.  Unless ``every`` pair is asked for, each set names its
+    nearest one only.  A group of two blocks is about the pairs between them.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := [*batches]) else None
-        if table is None or not len(table):
-            return
-        value, ids, component, sizes = (table.column(c).to_numpy() for c in ("value", "set", "component", "n_grams"))
+        for table in _whole_groups(batches):
+            yield from compared(table)
+
+    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        value, ids, component, sizes, block, between = (table.column(c).to_numpy() for c in (
+            "group", "set", "component", "n_grams", "block", "between"))
         sketches = table.column("sketch").to_pylist()
         words = np.array([len(x) // 8 for x in sketches])
         new = np.r_[True, value[1:] != value[:-1]]
@@ -310,6 +337,7 @@ def _compare(measure: Measure, every: bool):
                 a, b = here[left], here[left + step]
                 apart = np.bitwise_count(bits[left] ^ bits[left + step]).sum(1, dtype=np.int64)
                 ok = (component[a] != component[b]) & (apart <= measure.difference(sizes[a] + sizes[b]))
+                ok &= ~between[a] | (block[a] != block[b])
                 found.append(np.stack([ids[a[ok]], ids[b[ok]], apart[ok]], 1))
             if found:
                 pairs = np.concatenate(found)
@@ -338,38 +366,54 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
                 .repartition(shuffles, "part").mapInArrow(_meet, "value bigint, set bigint, low bigint"), "met")
 
     # One text for each set that met another.
-    chosen = met.select("set").distinct().join(slim.groupBy("set").agg(F.min("row").alias("row")), "set")
-    full = saved(texts.join(chosen, "row", "left_semi").select("text").mapInArrow(
-        _full_sets(measure), "set bigint, n_grams bigint, sketch binary, grams binary"), "full_sets")
+    chosen = saved(met.select("set").distinct().join(slim.groupBy("set").agg(F.min("row").alias("row")), "set"), "chosen")
+    sketches = saved(texts.join(chosen, "row", "left_semi").select("text").mapInArrow(
+        _sketches(measure), "set bigint, n_grams bigint, sketch binary"), "sketches")
 
-    def with_both(pairs: DataFrame, **columns: str) -> DataFrame:
+    def with_both(pairs: DataFrame, of: DataFrame, **columns: str) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(full.select(F.col("set").alias(side), *[
+            pairs = pairs.join(of.select(F.col("set").alias(side), *[
                 F.col(c).alias(f"{short}_{side}") for short, c in columns.items()]), side)
         return pairs
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return saved(with_both(pairs, grams="grams").mapInArrow(_verify(measure), PAIRS), "links")
+        """The linked ones of some pairs; only these pairs' texts are read and turned into n-grams."""
+        pairs = saved(pairs, "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        full = saved(texts.join(chosen.join(wanted, "set", "left_semi"), "row", "left_semi").select("text")
+                     .mapInArrow(_full_sets(measure), "set bigint, grams binary"), "full_sets")
+        links = saved(with_both(pairs, full, grams="grams").mapInArrow(_verify(measure), PAIRS), "links")
+        discard(pairs, full)
+        return links
 
     first = met.where("low < set").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()
-    links = verified(with_both(first, n="n_grams", sketch="sketch").mapInArrow(_pass(measure), PAIRS))
+    links = verified(with_both(first, sketches, n="n_grams", sketch="sketch").mapInArrow(_pass(measure), PAIRS))
     for every in (False, True):
         ties = components(links)
         placed = met.join(ties, F.col("set") == F.col("node"), "left") \
             .select("value", "set", F.coalesce("component", "set").alias("component"))
         open_groups = placed.groupBy(F.col("value").alias("open")).agg(
             F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")) \
-            .where("least < most and n > 2").select("open")
-        pairs = placed.join(open_groups, F.col("value") == F.col("open"), "left_semi") \
-            .join(full.select("set", "n_grams", "sketch"), "set") \
-            .select("value", "set", "component", "n_grams", "sketch") \
-            .repartition(shuffles, "value").sortWithinPartitions("value") \
+            .where("least < most and n > 2").select("open", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        # Every block of a group meets each other one, and itself, in a group of its own.
+        own, other = F.col("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+        pairs = placed.join(open_groups, F.col("value") == F.col("open")) \
+            .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks"))).select("*", other) \
+            .select(F.xxhash64("value", F.least(own, "other"), F.greatest(own, "other")).alias("group"),
+                    (own != F.col("other")).alias("between"), "block", "set", "component") \
+            .join(sketches, "set").select("group", "between", "block", "set", "component", "n_grams", "sketch") \
+            .repartition(shuffles, "group").sortWithinPartitions("group") \
             .mapInArrow(_compare(measure, every), PAIRS).distinct()
-        links = saved(links.unionByName(verified(pairs)).distinct(), "links")
+        more = verified(pairs)
+        all_links = saved(links.unionByName(more).distinct(), "links")
+        discard(links, more)
+        links = all_links
 
     ties = components(links)
-    return saved(slim.join(ties, F.col("set") == F.col("node"), "left").select(
+    owners = saved(slim.join(ties, F.col("set") == F.col("node"), "left").select(
         "row", "doc_id", "set", "n_grams", F.coalesce("component", "set").alias("tie")), "owners")
+    discard(slim, met, chosen, sketches, links)
+    return owners
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",

@@ -59,6 +59,11 @@ def test_no_link_between_short_texts_is_lost(spark, words, percent):
     assert {i: found[i] for i in expected} == expected
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    test_components_match_all_pairs(spark, 3, 90)
+
+
 def test_keeps_one_of_each_group(odd_docs, no_docs):
     kept = jaccard_join.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
