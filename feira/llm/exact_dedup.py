@@ -9,12 +9,14 @@ row per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.common import saved
 
-INDEX_SCHEMA = "digest binary, keep_id bigint"
+INDEX_SCHEMA = "digest binary, keep_id bigint, batch string"
 
 
 def text_digest(text: Column) -> Column:
@@ -35,9 +37,13 @@ def create_index(spark: SparkSession, table: str, buckets: int | None = None,
 
 
 def admit(docs: DataFrame, table: str, id_column: str = "doc_id",
-          text_column: str = "text") -> DataFrame:
+          text_column: str = "text", batch_id: str | None = None) -> DataFrame:
     """Appends the new texts of ``docs`` to the index; returns one verdict per document.
 
+    The index notes ``batch_id`` with every text.  If a job stops after its texts were admitted but
+    before its result was saved, it can be repeated under the same ``batch_id`` with the same
+    verdicts.  Without one, a repeated batch finds all its texts in the index and keeps none.
+
     Columns: the id, ``keep_id`` (id of the document that stays for this text), ``group_size``
     (copies within ``docs``), ``kept`` and ``digest``.  Among equal texts of a batch the largest
     id stays.  A text that the index already holds keeps its earlier document, and no copy in
@@ -50,13 +56,16 @@ def admit(docs: DataFrame, table: str, id_column: str = "doc_id",
                              text_digest(F.col(text_column)).alias("digest")), "digests")
     batch = slim.groupBy("digest").agg(F.max("doc_id").alias("new_id"),
                                        F.count("*").alias("group_size"))
+    batch_id = batch_id or uuid.uuid4().hex
     index = spark.table(table)
-    fresh = saved(batch.join(index.hint("merge"), "digest", "left_anti"), "new_digests")
-    known = batch.join(index.hint("merge"), "digest") \
+    before, again = index.where(F.col("batch") != batch_id), index.where(F.col("batch") == batch_id)
+    fresh = saved(batch.join(before.hint("merge"), "digest", "left_anti"), "new_digests")
+    known = batch.join(before.hint("merge"), "digest") \
         .select("digest", "keep_id", "group_size", F.lit(False).alias("fresh"))
     groups = saved(fresh.select("digest", F.col("new_id").alias("keep_id"), "group_size",
                                 F.lit(True).alias("fresh")).unionByName(known), "groups")
-    fresh.select("digest", F.col("new_id").alias("keep_id")) \
+    fresh.join(again.hint("merge"), "digest", "left_anti") \
+        .select("digest", F.col("new_id").alias("keep_id"), F.lit(batch_id).alias("batch")) \
         .repartition(int(buckets), "digest") \
         .write.mode("append").format("parquet") \
         .bucketBy(int(buckets), "digest").sortBy("digest").saveAsTable(table)
@@ -66,9 +75,12 @@ def admit(docs: DataFrame, table: str, id_column: str = "doc_id",
 
 
 def keep_new(docs: DataFrame, table: str, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each text the index did not hold yet."""
-    stay = admit(docs, table, id_column, text_column).where("kept") \
+             text_column: str = "text", batch_id: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay, one for each text the index did not hold yet.
+
+    A batch can be repeated under its ``batch_id``, as in ``admit``.
+    """
+    stay = admit(docs, table, id_column, text_column, batch_id).where("kept") \
         .select(F.col(id_column).alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
     marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
                          text_digest(F.col(text_column)).alias("digest"))

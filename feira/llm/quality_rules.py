@@ -2,8 +2,9 @@
 
 Every rule is a condition under which a document is rejected.  On a bounded sample, each rule's
 cost and the share of documents it rejects are measured; rules then run in the order of
-rejections per cost, and a document meets no further rule once one has rejected it.  The order
-changes the running time only: a document is kept if no rule rejects it.
+rejections per cost, and a document meets no further rule once one has rejected it.  All rules share
+the words of a text, which are split once.  The order changes the running time only: a document is
+kept if no rule rejects it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from feira.llm.common import WORD_BREAKS, let, saved, words
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows that are compared within a text.
 WINDOW = 5
-#: Documents on which costs and rejections are estimated.
+#: About how many documents costs and rejections are estimated on.
 SAMPLE_ROWS = 2000
 
 Rule = Callable[[Mapping[str, Column]], Column]
@@ -56,8 +57,12 @@ def repeated_words(of: Column) -> Column:
                .otherwise(within(tokens)))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, by name; NULL counts as a text without words."""
+def measures(text: Column, tokens: Column | None = None) -> dict[str, Column]:
+    """What the rules look at, by name; NULL counts as a text without words.
+
+    ``tokens`` are the text's words, if they are at hand.
+    """
+    tokens = words(text) if tokens is None else tokens
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WORD_BREAKS)) != "")
 
@@ -65,20 +70,22 @@ def measures(text: Column) -> dict[str, Column]:
         return F.length(F.translate(text, characters, ""))
 
     return {
-        "n_words": F.size(words(text)).cast("long"),
+        "n_words": F.size(tokens).cast("long"),
         "word_chars": without(WORD_BREAKS).cast("long"),
         "n_symbols": (F.length(text) - without(SYMBOLS)).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": repeated_words(words(text)).cast("long"),
+        "n_repeat_words": repeated_words(tokens).cast("long"),
     }
 
 
 def cascade_order(docs: DataFrame, text_column: str = "text", rules: Mapping[str, Rule] = RULES,
                   sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, the one with the most rejections per second on the sample first."""
-    sample = saved(docs.select(F.col(text_column).alias("text")).limit(sample_rows), "rule_sample")
-    found = measures(F.col("text"))
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = saved(docs.select(F.col(text_column).alias("text")).sample(share, seed=1)
+                   .withColumn("tokens", words(F.col("text"))), "rule_sample")
+    found = measures(F.col("text"), F.col("tokens"))
 
     def timed(rejects: Column) -> tuple[int, float]:
         began = time.perf_counter()
@@ -110,4 +117,5 @@ def keep_good(docs: DataFrame, text_column: str = "text", rules: Mapping[str, Ru
     NULL, empty and blank texts have no words and go.  Equal rows are judged alike.
     """
     order = cascade_order(docs, text_column, rules, sample_rows)
-    return docs.where(first_rejection(measures(F.col(text_column)), order, rules).isNull())
+    text = F.col(text_column)
+    return docs.where(let(words(text), lambda tokens: first_rejection(measures(text, tokens), order, rules).isNull()))

@@ -40,6 +40,15 @@ def test_later_batches_keep_only_new_texts(spark):
     assert spark.table(index).count() == 3
 
 
+def test_a_stopped_batch_can_be_repeated(spark):
+    index = new_index(spark)
+    batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "doc_id bigint, text string")
+    exact_dedup.keep_new(batch, index, batch_id="monday")  # its result is never saved
+    assert sorted(r.doc_id for r in exact_dedup.keep_new(batch, index, batch_id="monday").collect()) == [1, 3]
+    assert spark.table(index).count() == 2
+    assert exact_dedup.keep_new(batch, index, batch_id="tuesday").count() == 0
+
+
 def test_no_documents(spark, no_docs):
     assert exact_dedup.admit(no_docs, new_index(spark)).count() == 0
 
