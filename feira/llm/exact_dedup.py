@@ -81,9 +81,8 @@ def keep_new(docs: DataFrame, table: str, id_column: str = "doc_id",
     A batch can be repeated under its ``batch_id``, as in ``admit``.
     """
     stay = admit(docs, table, id_column, text_column, batch_id).where("kept") \
-        .select(F.col(id_column).alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
-    marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
-                         text_digest(F.col(text_column)).alias("digest"))
-    return marked.join(stay, (F.col("digest") == F.col("kept_digest"))
-                       & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi") \
-        .dropDuplicates(["id", "digest"]).select("row.*")
+        .select(F.struct(F.col(id_column).alias("id"), "digest").alias("key")).distinct()
+    marked = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("digest")).alias("key"))
+    # One key for both steps, so that rows are shuffled once.
+    return marked.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -206,13 +206,15 @@ def _rows(schema: dict[str, tuple[pa.DataType, object]]) -> pa.RecordBatch:
 
 
 def _describe(measure: Measure):
-    """(row, doc_id, set, n_grams) of every text."""
+    """(row, doc_id, set, n_grams, sketch) of every text."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             grams, starts = gram_sets(batch.column("text"), measure.words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(set_id(grams, starts)),
-                 pa.array(np.diff(starts).astype(np.int64))], ["row", "doc_id", "set", "n_grams"])
+                 pa.array(np.diff(starts).astype(np.int64)),
+                 pa.array([sketch(grams[a:b], measure) for a, b in zip(starts, starts[1:])], pa.binary())],
+                ["row", "doc_id", "set", "n_grams", "sketch"])
     return describe
 
 
@@ -248,16 +250,6 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  "low": (pa.int64(), found["set"][first[group]][met])})
 
 
-def _sketches(measure: Measure):
-    """Sizes and sketches of texts."""
-    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", SLICE_BYTES):
-            grams, starts = gram_sets(batch.column("text"), measure.words)
-            yield _rows({"set": (pa.int64(), set_id(grams, starts)), "n_grams": (pa.int64(), np.diff(starts)),
-                         "sketch": (pa.binary(), [sketch(grams[a:b], measure) for a, b in zip(starts, starts[1:])])})
-    return sketches
-
-
 def _full_sets(measure: Measure):
     """The n-grams of texts."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,14 +353,13 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slim = saved(texts.mapInArrow(_describe(measure), "row bigint, doc_id bigint, set bigint, n_grams bigint"), "sets")
+    slim = saved(texts.mapInArrow(_describe(measure), "row bigint, doc_id bigint, set bigint, n_grams bigint, sketch binary"), "sets")
     met = saved(texts.select("text").mapInArrow(_send_values(measure, 4 * shuffles), "part int, data binary")
                 .repartition(shuffles, "part").mapInArrow(_meet, "value bigint, set bigint, low bigint"), "met")
 
     # One text for each set that met another.
     chosen = saved(met.select("set").distinct().join(slim.groupBy("set").agg(F.min("row").alias("row")), "set"), "chosen")
-    sketches = saved(texts.join(chosen, "row", "left_semi").select("text").mapInArrow(
-        _sketches(measure), "set bigint, n_grams bigint, sketch binary"), "sketches")
+    sketches = saved(slim.join(chosen.select("row"), "row", "left_semi").select("set", "n_grams", "sketch"), "sketches")
 
     def with_both(pairs: DataFrame, of: DataFrame, **columns: str) -> DataFrame:
         for side in ("a", "b"):
@@ -377,13 +368,18 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
         return pairs
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The linked ones of some pairs; only these pairs' texts are read and turned into n-grams."""
+        """The linked ones of some pairs; only these pairs' texts are turned into n-grams.
+
+        The rows to read are saved first: Spark then knows their size before it plans the join, and
+        moves no texts while the list is small enough to send around.
+        """
         pairs = saved(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        full = saved(texts.join(chosen.join(wanted, "set", "left_semi"), "row", "left_semi").select("text")
+        rows = saved(chosen.join(wanted, "set", "left_semi").select("row"), "rows")
+        full = saved(texts.join(rows, "row", "left_semi").select("text")
                      .mapInArrow(_full_sets(measure), "set bigint, grams binary"), "full_sets")
         links = saved(with_both(pairs, full, grams="grams").mapInArrow(_verify(measure), PAIRS), "links")
-        discard(pairs, full)
+        discard(pairs, rows, full)
         return links
 
     first = met.where("low < set").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()
@@ -446,5 +442,5 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
                                F.col("doc")[text_column].alias("text")), Measure(words, percent)).where("n_grams > 0")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set", "row"))
     stays = saved(owners.groupBy(F.col("tie").alias("of")).agg(first["row"].alias("stays")), "stays")
-    dropped = owners.join(stays, F.col("tie") == F.col("of")).where("row <> stays").select("row")
+    dropped = saved(owners.join(stays, F.col("tie") == F.col("of")).where("row <> stays").select("row"), "dropped")
     return rows.join(dropped, "row", "left_anti").select("doc.*")
