@@ -405,7 +405,7 @@ def stale_competitor_offers(precos: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def stale_competitor_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_competitor_offers(read_table(spark, tables_dir, "precos_concorrentes"))
+    return stale_competitor_offers(read_table(spark, tables_dir, "ofertas_acompanhadas"))
 
 
 def revenue_by_segment_at_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
