@@ -419,3 +419,31 @@ def basket_pairs_by_category_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def competitor_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competitor_price_changes(read_table(spark, tables_dir, "ofertas_acompanhadas"))
+
+
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, mediana``: the middle value, or the mean of the two middle ones.
+
+    Equal values are counted first, so a group of any size is ordered by its distinct values only.
+    """
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    of_group = Window.partitionBy(group)
+    upto = F.sum("n").over(of_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("upto", upto).withColumn("all", F.sum("n").over(of_group))
+    lower = F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col(value)))
+    upper = F.min(F.when(F.col("upto") * 2 > F.col("all"), F.col(value)))
+    return placed.groupBy(group).agg(((lower + upper) / 2).alias("mediana"))
+
+
+def suspect_competitor_prices(offers: DataFrame, factor: float = 20) -> DataFrame:
+    """Offers priced above ``factor`` times the median of their category, or as far below it."""
+    priced = offers.where(F.col("preco").isNotNull() & ~F.isnan("preco")).select(
+        "produto", "loja", clean_text("categoria").alias("categoria"), "preco", F.col("_ingestion_date").alias("ingestion_date"))
+    medians = exact_medians(priced, "categoria", "preco").withColumnRenamed("categoria", "_of")
+    return (priced.join(medians, F.col("categoria").eqNullSafe(F.col("_of")))
+            .where((F.col("preco") > F.col("mediana") * factor) | (F.col("preco") < F.col("mediana") / factor))
+            .select("produto", "loja", "categoria", "preco", "mediana", "ingestion_date"))
+
+
+def suspect_competitor_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspect_competitor_prices(read_table(spark, tables_dir, "precos_concorrentes"))

@@ -1,11 +1,11 @@
-"""Customer ids that likely belong to one person."""
+"""Customer ids that likely belong to one person, and the one record made of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions import clean_text
+from feira.functions import clean_text, line_amount, round_money
 from feira.operators.graph import connected_components
 from feira.plans import staging
 from feira.session import work_dir
@@ -31,3 +31,36 @@ def customer_identity_groups(stg: DataFrame) -> DataFrame:
 def customer_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_dir(spark)
     return customer_identity_groups(staging.stage_customers(read_table(spark, tables_dir, "clientes")))
+
+
+def unified_customers(stg: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per person, with the purchases of all the person's customer ids added up.
+
+    The smallest id names the person; name and email come from the smallest id that has them.
+    Purchases are summed per customer and order before they meet the persons, so an order that
+    several ids share counts once, and a large account brings one row per order.
+    """
+    groups = customer_identity_groups(stg).select("cliente_id", "group_id")
+    persons = stg.select("cliente_id", "nome", "email").join(groups, "cliente_id", "left") \
+        .withColumn("pessoa_id", F.coalesce("group_id", "cliente_id"))
+
+    def first(column: str) -> F.Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("cliente_id"))).alias(column)
+
+    records = persons.groupBy("pessoa_id").agg(
+        F.sort_array(F.collect_list("cliente_id")).alias("cliente_ids"), first("nome"), first("email"))
+    orders = items.where("cliente_id is not null").groupBy("cliente_id", "pedido_id").agg(
+        F.count(F.lit(1)).alias("itens"), F.sum(line_amount("quantidade", "valor_unitario")).alias("_receita"))
+    bought = (orders.join(persons.select("cliente_id", "pessoa_id"), "cliente_id").groupBy("pessoa_id", "pedido_id")
+              .agg(F.sum("itens").alias("itens"), F.sum("_receita").alias("_receita"))
+              .groupBy("pessoa_id").agg(F.count("pedido_id").alias("pedidos"), F.sum("itens").alias("itens"),
+                                        F.sum("_receita").alias("_receita")))
+    return records.join(bought, "pessoa_id", "left").select(
+        "pessoa_id", "cliente_ids", "nome", "email", F.coalesce("pedidos", F.lit(0)).alias("pedidos"),
+        F.coalesce("itens", F.lit(0)).alias("itens"), round_money("_receita").alias("receita_total"))
+
+
+def unified_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_dir(spark)
+    return unified_customers(staging.stage_customers(read_table(spark, tables_dir, "clientes")),
+                             staging.stage_items(read_table(spark, tables_dir, "itens_pedido")))

@@ -67,6 +67,10 @@ class StagedItems:
         """Upsert already staged (deduplicated, typed) rows."""
         self.items.upsert(batch.withColumn(ITEM_DAY, F.to_date("data_item")))
 
+    def replace_typed(self, rows: DataFrame) -> None:
+        """Replaces the whole table by already staged rows, which may come from the table itself."""
+        self.items.replace(rows.withColumn(ITEM_DAY, F.to_date("data_item")))
+
     def backfill(self, itens: DataFrame) -> None:
         """Fill an empty table from all raw days in one pass and log every day as merged."""
         self.upsert_typed(staging.stage_items(itens))

@@ -123,7 +123,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 def counting_pages(pages: DataFrame) -> DataFrame:
     """Decoded 200 replies with a data array: the latest fetch per (run_id, page)."""
     decoded = decode_pages(pages)
-    ok = decoded.where((F.col("http_status") == 200) & F.col("decoded.is_data_page"))
+    ok = decoded.where((F.col("http_status") == 200) & F.col("decoded.is_data_page")).drop("body")
     return dedup_latest(ok, ["run_id", "page"], ["fetched_at", "page_id"])
 
 
@@ -243,6 +243,26 @@ def page_gaps(pages: DataFrame, pages_per_piece: int = PAGES_PER_PIECE) -> DataF
             F.coalesce("failed", F.lit(0)).alias("failed_replies"), "last_reply_at")
 
 
+def lost_orders(pages: DataFrame) -> DataFrame:
+    """Orders that the fetches of a day missed although those of an earlier and a later day held them.
+
+    A day is that of a run's first reply.  Each order's days are taken in order, and only the days
+    between two neighbours are listed; the list of all days is one short row.
+    """
+    runs = pages.groupBy(F.col("run_id").alias("_run")).agg(F.to_date(F.min("fetched_at")).alias("dia"))
+    days = runs.agg(F.sort_array(F.collect_set("dia")).alias("_days"))
+    order = F.col("o.pedido_id")
+    held = (counting_pages(pages).select("run_id", F.explode("decoded.orders").alias("o"))
+            .select("run_id", F.when(order["family"] == "integer", order["text"].try_cast("bigint")).alias("pedido_id"))
+            .where("pedido_id is not null").distinct()
+            .join(runs, F.col("run_id") == F.col("_run")).select("dia", "pedido_id").distinct())
+    before = F.lag("dia").over(Window.partitionBy("pedido_id").orderBy("dia"))
+    between = F.filter("_days", lambda day: (day > F.col("visto_antes")) & (day < F.col("visto_depois")))
+    return (held.select("pedido_id", before.alias("visto_antes"), F.col("dia").alias("visto_depois"))
+            .where("datediff(visto_depois, visto_antes) > 1").join(F.broadcast(days))
+            .select(F.explode(between).alias("dia"), "pedido_id", "visto_antes", "visto_depois"))
+
+
 def _json_string(text: F.Column) -> F.Column:
     """JSON text of a string value, quotes and escapes included."""
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]\z", 1)

@@ -35,3 +35,8 @@ def rejected_competitor_pages_job(spark: SparkSession, tables_dir: str) -> DataF
 def api_page_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges of sales API pages that every fetch run still lacks."""
     return api_pages.page_gaps(read_table(spark, tables_dir, "paginas_api_dias"))
+
+
+def api_lost_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that a day's fetch of the sales API missed."""
+    return api_pages.lost_orders(read_table(spark, tables_dir, "paginas_api_dias"))

@@ -68,8 +68,15 @@ class UpsertTable:
         current = changes.join(newest, [*same_key, F.col(BATCH) == F.col("_newest")], "left_semi")
         return table.join(newest, same_key, "left_anti").unionByName(current.drop(BATCH))
 
+    def _next_number(self) -> int:
+        return max(int(table.latest() or 0) for table in (self.bases, self.batches)) + 1
+
+    def replace(self, rows: DataFrame) -> None:
+        """Makes ``rows`` the whole table, the only way to remove keys."""
+        self._write_base(rows.select(*self.schema.fieldNames()), self._next_number())
+
     def upsert(self, batch: DataFrame) -> None:
-        number = max(int(table.latest() or 0) for table in (self.bases, self.batches)) + 1
+        number = self._next_number()
         batch = batch.select(*self.schema.fieldNames())
         if self.bases.latest() is None:
             self._write_base(batch, number)
