@@ -8,8 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.schemas import PEDIDOS, PRECOS_CONCORRENTES
-from feira.session import new_run_dir, use_utc
+from feira.schemas import ORDER_FIELDS, PEDIDOS, PRECOS_CONCORRENTES
+from feira.session import delete_run_dir, new_run_dir, use_utc
 from feira.sources import api_pages, html_pages, sinks
 from feira.sources.raw import read_raw_day, read_table
 
@@ -47,21 +47,30 @@ def land_api_orders(spark: SparkSession, pages: DataFrame, landing_root: str,
                     table_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Flatten the day's API replies into raw order rows and load them by ingestion day.
 
-    Per-run metrics (pages read, rows, reported total, NULL keys) and the replies that did not
-    count (not a 200, unparseable, or without a data array) are written beside the landing.
+    Per-run metrics (pages read, rows, reported total, NULLs of every order field) and a log of all
+    replies are kept beside the landing; landing a run again replaces its own.  The log's ``reason``
+    tells why a reply does not count (not a 200, or without a data array) and is NULL if it does.
+    Replies are decoded once, into a table that is deleted afterwards.
     Returns the landed rows read back, the metrics and the rejected replies.
     """
-    rows = api_pages.flatten_api_pages(pages)
-    sinks.load_day(rows, table_root)
-    root = landing_root.rstrip("/")
-    api_pages.api_page_metrics(pages).write.mode("append").parquet(f"{root}/api_metrics")
-    decoded = api_pages.decode_pages(pages)
-    bad = decoded.where((F.col("http_status") != 200) | ~F.col("decoded.is_data_page")).select(
+    work = new_run_dir(spark, "decoded_replies")
+    api_pages.decode_pages(pages).write.parquet(work)
+    decoded = spark.read.parquet(work)
+    sinks.load_day(api_pages.flatten_api_pages(decoded), table_root)
+    replies = decoded.select(
         "page_id", "run_id", "page", "fetched_at", "http_status",
-        F.when(F.col("http_status") != 200, "http_status").otherwise("no_data").alias("reason"))
-    bad.write.mode("append").parquet(f"{root}/api_rejected")
-    return (read_loaded(spark, table_root, PEDIDOS), spark.read.parquet(f"{root}/api_metrics"),
-            spark.read.parquet(f"{root}/api_rejected"))
+        F.when(F.col("http_status").eqNullSafe(200) & F.col("decoded.is_data_page"), None)
+        .when(F.col("http_status") == 200, "no_data").otherwise("http_status").alias("reason"))
+    kept = [_replace_runs(rows, f"{landing_root.rstrip('/')}/{name}") for name, rows in (
+        ("api_metrics", api_pages.api_page_metrics(decoded, ORDER_FIELDS)), ("api_replies", replies))]
+    delete_run_dir(spark, work)
+    return read_loaded(spark, table_root, PEDIDOS), kept[0], kept[1].where("reason is not null")
+
+
+def _replace_runs(rows: DataFrame, root: str) -> DataFrame:
+    """Replaces the rows of the runs in ``rows`` and returns those of all runs."""
+    sinks.load_day(rows, root, partition="run_id")
+    return rows.sparkSession.read.schema(rows.schema).parquet(root).select(*rows.columns)
 
 
 def land_competitor_offers(spark: SparkSession, pages: DataFrame, table_root: str,

@@ -15,6 +15,7 @@ are Spark expressions.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pyarrow as pa
 from feira._workers import ship_by_value
@@ -110,20 +111,25 @@ def _decode_batches(batches):
     for batch in batches:
         bodies = batch.column("body").to_pylist()
         decoded = pa.array([decode_body(b) for b in bodies], type=_A_DECODED)
-        yield pa.RecordBatch.from_arrays(batch.columns + [decoded],
-                                         names=batch.schema.names + ["decoded"])
+        names = [n for n in batch.schema.names if n != "body"]
+        yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [decoded], names=names + ["decoded"])
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add a ``decoded`` struct column to a table of replies (one pass, no shuffle)."""
-    schema = T.StructType(pages.schema.fields + [T.StructField("decoded", DECODED)])
+    """Replies with a ``decoded`` struct in place of their body (one pass, no shuffle).
+
+    Replies that were decoded before are returned as they are, so every function here takes both.
+    """
+    if "decoded" in pages.columns:
+        return pages
+    schema = T.StructType([f for f in pages.schema.fields if f.name != "body"] + [T.StructField("decoded", DECODED)])
     return pages.mapInArrow(_decode_batches, schema)
 
 
 def counting_pages(pages: DataFrame) -> DataFrame:
     """Decoded 200 replies with a data array: the latest fetch per (run_id, page)."""
     decoded = decode_pages(pages)
-    ok = decoded.where((F.col("http_status") == 200) & F.col("decoded.is_data_page")).drop("body")
+    ok = decoded.where((F.col("http_status") == 200) & F.col("decoded.is_data_page"))
     return dedup_latest(ok, ["run_id", "page"], ["fetched_at", "page_id"])
 
 
@@ -155,38 +161,25 @@ def flatten_api_pages(pages: DataFrame) -> DataFrame:
                          F.col("run_id").alias("_ingestion_run_id"))
 
 
-def api_page_metrics(pages: DataFrame) -> DataFrame:
-    """Per fetch run: pages read, orders, reported total and NULL key counts."""
+def api_page_metrics(pages: DataFrame, fields: Sequence[str] = ("cliente_id", "produto_id")) -> DataFrame:
+    """Per fetch run: pages read, orders, reported total, and NULL or missing values of ``fields``."""
     first = pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("ingestion_date"))
-    kept = counting_pages(pages)
-    per_page = kept.select(
-        "run_id", "page",
-        F.size("decoded.orders").cast("bigint").alias("n"),
-        F.col("decoded.total_records").alias("tr"),
-        F.aggregate("decoded.orders", F.lit(0).cast("bigint"),
-                    lambda acc, o: acc + F.when(o["cliente_id"].isNull()
-                                                | (o["cliente_id"]["family"] == "null"), 1)
-                    .otherwise(0)).alias("nc"),
-        F.aggregate("decoded.orders", F.lit(0).cast("bigint"),
-                    lambda acc, o: acc + F.when(o["produto_id"].isNull()
-                                                | (o["produto_id"]["family"] == "null"), 1)
-                    .otherwise(0)).alias("np"),
-    )
-    agg = per_page.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages_read"),
-        F.sum("n").alias("rows_loaded"),
-        F.max_by(F.when(F.col("tr.family") == "integer", F.col("tr.text").try_cast("bigint")),
-                 F.col("page")).alias("total_records"),
-        F.sum("nc").alias("null_cliente_id"),
-        F.sum("np").alias("null_produto_id"),
-    )
-    return (first.join(agg, "run_id", "left")
-            .select(F.lit("paginas_api").alias("table_name"), "run_id", "ingestion_date",
-                    F.coalesce("rows_loaded", F.lit(0).cast("bigint")).alias("rows_loaded"),
-                    F.coalesce("pages_read", F.lit(0).cast("bigint")).alias("pages_read"),
-                    "total_records", 
-                    F.coalesce("null_cliente_id", F.lit(0).cast("bigint")).alias("null_cliente_id"),
-                    F.coalesce("null_produto_id", F.lit(0).cast("bigint")).alias("null_produto_id")))
+
+    def nulls(field: str) -> F.Column:
+        return F.size(F.filter("decoded.orders", lambda o: F.coalesce(o[field]["family"], F.lit("null")) == "null"))
+
+    total = F.col("decoded.total_records")
+    agg = counting_pages(pages).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages_read"), F.sum(F.size("decoded.orders")).alias("rows_loaded"),
+        F.max_by(F.when(total["family"] == "integer", total["text"].try_cast("bigint")), F.col("page")).alias("total_records"),
+        *[F.sum(nulls(f)).alias(f"null_{f}") for f in fields])
+
+    def or_zero(column: str) -> F.Column:
+        return F.coalesce(column, F.lit(0).cast("bigint")).alias(column)
+
+    return first.join(agg, "run_id", "left").select(
+        F.lit("paginas_api").alias("table_name"), "run_id", "ingestion_date", or_zero("rows_loaded"),
+        or_zero("pages_read"), "total_records", *[or_zero(f"null_{f}") for f in fields])
 
 
 def _continued_batches(batches):

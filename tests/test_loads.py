@@ -1,11 +1,13 @@
 """Loads: day replacement, appends, key-range extraction, archives, day reads."""
 
 import datetime as dt
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feira.plans import loads
 from feira.session import new_run_dir
 from feira.sources import sinks
 from feira.sources.raw import read_raw_day
@@ -95,3 +97,22 @@ def test_materialize_publishes_versions_and_views(spark):
     assert [r.k for r in table.read("000001").collect()] == [1]
     spark.createDataFrame([(9, "z", D2)], COLS).write.parquet(f"{root}/v=000003/_temporary_half")
     assert table.latest() == "000002"
+
+
+def test_landing_a_fetch_run_again_replaces_its_records(spark):
+    at = dt.datetime(2026, 3, 9, 6, tzinfo=dt.UTC)
+    orders = [{"pedido_id": 1, "status": "pago"}, {"pedido_id": 2, "status": None, "cliente_id": 3}]
+    rows = [(1, "000123456789", 1, at, 200, json.dumps({"data": orders, "total_records": 2})),
+            (2, "000123456789", 2, at, 500, "{}"), (3, "000123456789", 3, at, 200, "broken"), (4, "b", 1, at, None, None)]
+    pages = spark.createDataFrame(
+        rows, "page_id bigint, run_id string, page int, fetched_at timestamp, http_status int, body string")
+    root = new_run_dir(spark, "t_api")
+    for _ in range(2):
+        landed, metrics, rejected = loads.land_api_orders(spark, pages, f"{root}/landing", f"{root}/raw")
+        assert sorted(r.pedido_id for r in landed.collect()) == [1, 2]
+        found = {r.run_id: r for r in metrics.collect()}
+        assert metrics.count() == 2 and set(found) == {"000123456789", "b"}
+        run = found["000123456789"]
+        assert (run.pages_read, run.rows_loaded, run.total_records) == (1, 2, 2)
+        assert (run.null_pedido_id, run.null_status, run.null_cliente_id, run.null_quantidade) == (0, 1, 1, 2)
+        assert sorted((r.page_id, r.reason) for r in rejected.collect()) == [(2, "http_status"), (3, "no_data"), (4, "http_status")]
