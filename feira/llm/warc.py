@@ -196,8 +196,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     blocks = spark.read.schema(DIRECTORY).parquet(f"{path}/directory")
     stretch = F.floor(F.col("offset") / (8 * READ_BYTES))
+    # A stated number: by the size of these short rows, Spark would merge all reading into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return blocks.mapInArrow(captures, CAPTURES).withColumn("stretch", stretch) \
-        .repartition("archive", "stretch").sortWithinPartitions("archive", "offset").drop("stretch") \
+        .repartition(tasks, "archive", "stretch").sortWithinPartitions("archive", "offset").drop("stretch") \
         .mapInArrow(records, RECORDS)
 
 
