@@ -148,20 +148,23 @@ def sample_by_language(labelled: DataFrame, id_column: str = "doc_id", text_colu
                        language_column: str = "lang") -> dict[str, str]:
     """Text of each language, most frequent language first, to learn from.
 
-    At most ``SAMPLE_DOCS`` documents per language, picked by hash, and from them no more text
-    than ``SAMPLE_SYMBOLS`` needs.  Rows without text or language are left out.
+    At most ``SAMPLE_DOCS`` documents per language, picked by hash, give equal shares of
+    ``SAMPLE_SYMBOLS`` characters, each from a place in its text that is picked by hash too.  Rows
+    without text or language are left out.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                            F.col(language_column).alias("lang")).where("text <> '' and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "lang").withColumn("n", F.row_number().over(first)) \
-        .where(F.col("n") <= SAMPLE_DOCS).select(F.col("id").alias("of"), F.col("lang").alias("in_lang"))
-    share = F.substring("text", 1, 2 * SAMPLE_SYMBOLS // 10)
+    picked = rows.select("id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS) \
+        .groupBy(F.col("id").alias("of"), F.col("lang").alias("in_lang")).agg(F.count("*").alias("n")) \
+        .withColumn("share", F.ceil(SAMPLE_SYMBOLS / F.sum("n").over(Window.partitionBy("in_lang"))).cast("int"))
+    places = F.greatest(F.length("text") - F.col("share") + 1, F.lit(1))
+    share = F.substring("text", (F.pmod(F.xxhash64("id", F.lit("place")), places) + 1).cast("int"), F.col("share"))
     texts: dict[str, list[str]] = {lang: [] for lang in sorted(sizes, key=lambda x: (-sizes[x], x))}
-    for row in rows.join(picked, F.col("id").eqNullSafe(F.col("of")) & (F.col("lang") == F.col("in_lang")),
-                         "left_semi").select("id", "lang", share.alias("text")) \
-            .orderBy(F.xxhash64("id"), "text").collect():
+    # The picked ids are few, so they go to the texts.
+    for row in rows.join(F.broadcast(picked), F.col("id").eqNullSafe(F.col("of")) & (F.col("lang") == F.col("in_lang"))) \
+            .select("id", "lang", share.alias("text")).orderBy(F.xxhash64("id"), "text").collect():
         texts[row["lang"]].append(row["text"])
     return {lang: " ".join(found)[:2 * SAMPLE_SYMBOLS] for lang, found in texts.items()}
 
