@@ -11,7 +11,7 @@ with the same sample form a block.
 2. Blocks that are equal from the first byte to the last repeat as a whole.
 3. Only in the others, which lie at the edges of repeated passages, is every position compared.
 
-Comparisons go through disk-backed shuffles as packed arrays of fingerprints (96 bits for blocks,
+Comparisons go through disk-backed shuffles as packed arrays of fingerprints (128 bits for blocks,
 64 and more for positions).  Each task first settles what repeats within what it has gathered and
 sends one of each equal string, so a passage that stands in most documents costs little more than a
 rare one, and no task gathers all its places.
@@ -44,7 +44,7 @@ GATHERED = 3_000_000
 PARTS_AT_ONCE = 8
 INDEX_BITS = np.uint64(24)
 PACKED = "part int, settled boolean, data binary"
-BLOCK = np.dtype([("shared", "<u8"), ("full", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("size", "u1"),
+BLOCK = np.dtype([("shared", "<u8"), ("full", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "u1"),
                   ("state", "u1")])
 STATES = "doc bigint, start bigint, size int, state int"
 POSITION = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("state", "u1")])
@@ -102,7 +102,7 @@ def blocks(text: np.ndarray, ends: np.ndarray, docs: np.ndarray, offsets: np.nda
     found = np.zeros(len(first), BLOCK)
     found["shared"] = one.of(one.sums(text), sample, sample + LENGTH + 1 - WINDOW)
     reach = (sample - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    found["full"] = (two.of(two.sums(text), start, last + LENGTH) + reach) >> np.uint64(32)
+    found["full"] = two.of(two.sums(text), start, last + LENGTH) + reach
     found["doc"], found["start"] = docs[of], start - (ends - sizes)[of] + offsets[of]
     found["size"] = last - start + 1
     return found
