@@ -5,7 +5,8 @@ Three layout rules exist, tried in order per page; the first that yields any off
 * ``attributes`` - every element carrying a non-blank ``data-product`` attribute;
 * ``tables``     - every ``tr`` under a ``table`` whose first price can be read;
 * ``cards``      - every ``div``/``li``/``article`` whose text holds exactly one price and that
-  has a title (``title``, ``data-product``, or the first heading/span/strong).
+  has a title (``title``, ``data-product``, or the first heading/span/strong).  Prices are counted
+  from the innermost elements up, so the text of the many elements around them is never copied.
 
 Pages are parsed leniently (unclosed and void tags, no text from script, style or comments).
 The Python part is only the tree walk: one Arrow-batched pass per partition that returns, per
@@ -17,6 +18,7 @@ never a job failure.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,13 +40,17 @@ SKIPPED_TEXT_TAGS = frozenset({"script", "style"})
 CARD_TAGS = ("div", "li", "article")
 TITLE_TAGS = ("h1", "h2", "h3", "h4", "span", "strong")
 STRATEGIES = ("attributes", "tables", "cards")
+_PRICE = re.compile(PRICE_PATTERN, re.ASCII)
 
 
 class _Node:
-    __slots__ = ("tag", "attrs", "children")
+    """An element with its number of prices and its first descendants that name title and category."""
+
+    __slots__ = ("tag", "attrs", "children", "prices", "heading", "category")
 
     def __init__(self, tag: str, attrs: dict):
         self.tag, self.attrs, self.children = tag, attrs, []
+        self.prices, self.heading, self.category = 0, None, None
 
     def elements(self):
         """Descendant elements in document order (not including self)."""
@@ -67,8 +73,20 @@ class _Node:
         """Stripped non-empty text nodes joined by ``sep``."""
         return sep.join(s for s in (t.strip() for t in self.strings()) if s)
 
-    def find(self, predicate):
-        return next((e for e in self.elements() if predicate(e)), None)
+    def sum_up(self) -> None:
+        """Takes over what the children, which must be summed up already, hold.
+
+        A price never holds white space, so none spans two text nodes.
+        """
+        for child in reversed(self.children):
+            if isinstance(child, str):
+                self.prices += len(_PRICE.findall(child))
+                continue
+            if child.tag not in SKIPPED_TEXT_TAGS:
+                self.prices += child.prices
+            self.heading = child if child.tag in TITLE_TAGS else child.heading or self.heading
+            named = "cat" in child.attrs.get("class", "").lower()
+            self.category = child if named else child.category or self.category
 
 
 class _TreeBuilder(HTMLParser):
@@ -114,19 +132,18 @@ def parse_html(html: str) -> _Node:
 
 
 def _category(el: _Node) -> str | None:
-    hit = el.find(lambda e: "cat" in e.attrs.get("class", "").lower())
-    if hit is None:
-        return None
-    return hit.text("") or None
+    return el.category.text("") or None if el.category else None
 
 
 def page_candidates(html: str | None) -> dict:
     """Candidate elements of the three rules, with attributes and text."""
     if html is None:
         return {"attrs": [], "rows": [], "cards": []}
-    root = parse_html(html)
+    elements = list(parse_html(html).elements())
+    for el in reversed(elements):
+        el.sum_up()
     attrs, rows, cards = [], [], []
-    for el in root.elements():
+    for el in elements:
         if "data-product" in el.attrs:
             attrs.append({"produto": el.attrs["data-product"].strip(),
                           "loja": el.attrs.get("data-store"),
@@ -136,10 +153,9 @@ def page_candidates(html: str | None) -> dict:
                 if tr.tag == "tr":
                     cells = [c.text(" ") for c in tr.elements() if c.tag in ("td", "th")]
                     rows.append({"cells": cells})
-        if el.tag in CARD_TAGS:
-            heading = el.find(lambda e: e.tag in TITLE_TAGS)
+        if el.tag in CARD_TAGS and el.prices == 1:
             cards.append({"title": el.attrs.get("title"), "data_product": el.attrs.get("data-product"),
-                          "heading": heading.text("") if heading is not None else None,
+                          "heading": el.heading.text("") if el.heading else None,
                           "loja": el.attrs.get("data-store"), "categoria": _category(el),
                           "text": el.text(" ")})
     return {"attrs": attrs, "rows": rows, "cards": cards}
@@ -205,8 +221,7 @@ def offers_by_rule(candidates: DataFrame) -> DataFrame:
                           F.nullif(e["heading"], F.lit("")))
 
     card_offers = F.transform(
-        F.filter(c["cards"], lambda e: (F.regexp_count(e["text"], F.lit(PRICE_PATTERN)) == 1)
-                 & title(e).isNotNull()),
+        F.filter(c["cards"], lambda e: title(e).isNotNull()),
         lambda e: _offer(title(e), e["loja"], e["categoria"], e["text"]))
     keep = [n for n in candidates.columns if n != "candidates"]
     out = candidates.select(*keep, attr_offers.alias("attributes"),

@@ -82,6 +82,14 @@ def test_stray_end_tags_separate_text_nodes(spark):
     assert html_pages.page_candidates("<p data-product=a>Casa</x>10,50</p>")["attrs"][0]["text"] == "Casa 10,50"
 
 
+def test_deeply_nested_pages_copy_no_text_around_their_prices():
+    # made-up page: thousands of boxes around two cards
+    cards = "<li><b class=cat>Casa</b><h3>Garrafa</h3>41,25</li><li><h3>Pá</h3>9,<i>99</i> 12.345,67</li>"
+    found = html_pages.page_candidates("<div>" * 5000 + cards + "texto " * 1000 + "</div>" * 5000)["cards"]
+    assert [(c["heading"], c["categoria"], c["text"]) for c in found] == [
+        ("Garrafa", "Casa", "Casa Garrafa 41,25"), ("Pá", None, "Pá 9, 99 12.345,67")]
+
+
 def test_nested_tables_repeat_rows(spark):
     nested = "<table><tr><td><table><tr><td>Pá</td><td>L</td><td>C</td><td>12,00</td></tr></table></td></tr></table>"
     by_rule = html_pages.extract_offers(pages_df(spark, [nested]))
