@@ -77,16 +77,26 @@ def land_competitor_offers(spark: SparkSession, pages: DataFrame, table_root: st
                            quarantine_root: str, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Extract offers by the first rule that yields rows and load them by fetch day.
 
-    Pages with no offers go to a quarantine table; the load of the other pages goes on.
+    Pages with no offers go to a quarantine table; the load of the other pages goes on.  Loading a
+    fetch day again replaces its offers and its quarantined pages, also where none are left.
+    Pages are parsed once, into a table that is deleted afterwards.
     """
-    by_rule = html_pages.extract_offers(pages)
+    work = new_run_dir(spark, "parsed_pages")
+    html_pages.extract_offers(pages).write.parquet(work)
+    by_rule = spark.read.parquet(work)
+    days = [r[0] for r in by_rule.select(F.to_date("fetched_at")).distinct().collect()]
     offers = html_pages.winning_offers(by_rule).select(
         "produto", "loja", "categoria", "preco", "estoque_status",
         F.to_date("fetched_at").alias("_ingestion_date"), F.lit(run_id).alias("_ingestion_run_id"))
-    sinks.load_day(offers, table_root)
-    rejected = html_pages.rejected_pages(by_rule).withColumn("run_id", F.lit(run_id))
-    rejected.write.mode("append").parquet(quarantine_root)
-    return read_loaded(spark, table_root, PRECOS_CONCORRENTES), spark.read.parquet(quarantine_root)
+    rejected = html_pages.rejected_pages(by_rule).withColumns(
+        {"run_id": F.lit(run_id), "_ingestion_date": F.to_date("fetched_at")})
+    for rows, root in ((offers, table_root), (rejected, quarantine_root)):
+        sinks.load_day(rows, root)
+        filled = {r[0] for r in rows.select("_ingestion_date").distinct().collect()}
+        for day in set(days) - filled - {None}:
+            sinks.load_day(rows.where(F.lit(False)), root, day=day)
+    delete_run_dir(spark, work)
+    return read_loaded(spark, table_root, PRECOS_CONCORRENTES), read_loaded(spark, quarantine_root, rejected.schema)
 
 
 # -- jobs ---------------------------------------------------------------------------------

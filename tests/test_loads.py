@@ -116,3 +116,20 @@ def test_landing_a_fetch_run_again_replaces_its_records(spark):
         assert (run.pages_read, run.rows_loaded, run.total_records) == (1, 2, 2)
         assert (run.null_pedido_id, run.null_status, run.null_cliente_id, run.null_quantidade) == (0, 1, 1, 2)
         assert sorted((r.page_id, r.reason) for r in rejected.collect()) == [(2, "http_status"), (3, "no_data"), (4, "http_status")]
+
+
+def test_loading_a_fetch_day_again_replaces_offers_and_quarantined_pages(spark):
+    root = new_run_dir(spark, "t_offers")
+    good, bad = "<p data-product=Mouse>10,50</p>", "<p>volte logo</p>"  # made-up pages
+
+    def load(*days_and_html):
+        rows = [(i, "u", dt.datetime(2026, 3, day, 6, tzinfo=dt.UTC), html) for i, (day, html) in enumerate(days_and_html)]
+        pages = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp, html string")
+        offers, rejected = loads.land_competitor_offers(spark, pages, f"{root}/offers", f"{root}/rejected", "run1")
+        return (sorted(r._ingestion_date.day for r in offers.collect()),
+                sorted((r._ingestion_date.day, r.reason) for r in rejected.collect()))
+
+    assert load((9, good), (9, bad), (10, good)) == ([9, 10], [(9, "no_offers")])
+    assert load((9, good), (9, bad)) == ([9, 10], [(9, "no_offers")])
+    assert load((9, bad), (10, good), (10, None)) == ([10], [(9, "no_offers"), (10, "no_html")])
+    assert load((9, good), (10, good)) == ([9, 10], [])
