@@ -13,32 +13,38 @@ from feira.sources.upsert_table import UpsertTable
 from feira.sources.versions import VersionedTable
 from feira.streaming.core import run_to_completion, stream_source
 
-_PACK = "newest"
 
+class NewestItems:
+    """The newest raw row of every item that a stream has brought, in a table under ``root``.
 
-def newest_items_stream(items: DataFrame) -> DataFrame:
-    """Per item_id, the newest raw row seen so far (state kept by Spark's state store).
-
-    The same ordering as batch staging: latest ingestion day, then the other raw columns
-    descending with NULLs last, so arrival order and batch boundaries never matter.
+    The same ordering as batch staging, so arrival order and batch boundaries never matter.  A batch
+    is compared with the stored rows of its own items; nothing is kept in the stream's state.
     """
-    rest = [c for c in items.columns if c not in ("item_id", "_ingestion_date")]
-    newest = (items.where(F.col("item_id").isNotNull()).groupBy("item_id")
-              .agg(F.max(F.struct("_ingestion_date", *rest)).alias(_PACK)))
-    return newest.select("item_id", *[F.col(f"{_PACK}.{c}").alias(c)
-                                      for c in items.columns if c != "item_id"])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = UpsertTable(spark, root, ITENS_PEDIDO, ["item_id"], "_ingestion_date")
+
+    def of(self, batch: DataFrame) -> DataFrame:
+        """For each item of a batch, the newest of its rows in the batch and the table."""
+        rows, stored = staging.newest_items(batch), self.table.read()
+        if stored is None:
+            return rows
+        known = stored.join(rows.select("item_id"), "item_id", "left_semi").select(*rows.columns)
+        return staging.newest_items(rows.unionByName(known))
 
 
 def stream_items_upsert(spark: SparkSession, source: str, root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the staged items table upserted from a stream of raw item files."""
-    staged = StagedItems(spark, f"{root}/staged")
+    staged, newest = StagedItems(spark, f"{root}/staged"), NewestItems(spark, f"{root}/newest")
 
-    def process(changed: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changed = newest.of(batch).persist()
+        newest.table.upsert(changed)
         staged.upsert_typed(staging.type_items(changed))
+        changed.unpersist()
 
-    items = stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger)
-    run_to_completion(newest_items_stream(items), process, f"{root}/checkpoint", "update")
+    run_to_completion(stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger), process, f"{root}/checkpoint")
     return staged.current()
 
 
@@ -84,14 +90,15 @@ def stream_daily_sales(spark: SparkSession, source: str, products: DataFrame,
     no-op.  The touched days are written down before the items change, so a batch that stopped
     between the two still knows the days its items have left.
     """
-    staged = StagedItems(spark, f"{root}/staged")
+    staged, newest = StagedItems(spark, f"{root}/staged"), NewestItems(spark, f"{root}/newest")
     mart, touched_days = VersionedTable(spark, f"{root}/mart"), VersionedTable(spark, f"{root}/touched_days")
     products = marts.dim_products(products)
 
-    def process(changed: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         if version in mart.versions():
             return
+        changed = newest.of(batch).persist()
         typed = staging.type_items(changed)
         if version not in touched_days.versions():
             current = staged.items.read()
@@ -100,7 +107,9 @@ def stream_daily_sales(spark: SparkSession, source: str, products: DataFrame,
                 days = days.union(current.join(typed.select("item_id"), "item_id", "left_semi").select(ITEM_DAY))
             touched_days.write(days.distinct(), version)
         touched = [r[0] for r in touched_days.read(version).collect()]
+        newest.table.upsert(changed)
         staged.upsert_typed(typed)
+        changed.unpersist()
         values = [d for d in touched if d is not None]
         items = staged.items.read()
         in_scope = F.col(ITEM_DAY).isin(values) if values else F.lit(False)
@@ -119,6 +128,5 @@ def stream_daily_sales(spark: SparkSession, source: str, products: DataFrame,
             merged = previous.where(keep).unionByName(fresh)
         mart.write(merged, version)
 
-    items = stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger)
-    run_to_completion(newest_items_stream(items), process, f"{root}/checkpoint", "update")
+    run_to_completion(stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger), process, f"{root}/checkpoint")
     return mart.read()

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch results under any micro-batch split and restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -116,6 +117,18 @@ def test_api_landing_replaces_refetched_pages_across_batches(spark):
     assert first == again > 0
 
 
+def test_reply_arriving_after_a_later_fetch_of_its_page_changes_nothing(spark):
+    cols = "page_id bigint, run_id string, page int, fetched_at timestamp, http_status int, body string"
+    source, root = new_run_dir(spark, "src_late_api"), new_run_dir(spark, "stream_late_api")
+    found = []
+    # made-up replies: page 1 fetched at 6, 8 and 7 o'clock, in this order of arrival
+    for page_id, hour in ((1, 6), (2, 8), (3, 7)):
+        reply = (page_id, "r", 1, dt.datetime(2026, 3, 9, hour, tzinfo=dt.UTC), 200, f'{{"data": [{{"pedido_id": {hour}}}]}}')
+        spark.createDataFrame([reply], cols).coalesce(1).write.mode("append").parquet(source)
+        found.append([r.pedido_id for r in pages.stream_api_pages_landing(spark, source, root).collect()])
+    assert found == [[6], [8], [8]]
+
+
 def test_offer_stream_keeps_rejects_apart_without_duplicates(spark):
     from feira.schemas import PAGINAS_CONCORRENTES
     from feira.sources import html_pages
@@ -134,8 +147,6 @@ def test_offer_stream_keeps_rejects_apart_without_duplicates(spark):
 
 
 def test_volume_counts_null_ids_updated_across_batches(spark):
-    import datetime as dt
-
     day = dt.date(2026, 3, 2)
     cols = ITENS_PEDIDO.simpleString()[len("struct<"):-1].replace(":", " ")
     # made-up item rows: the NULL-id group of one day and run grows over two files
