@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.common import saved, ship_package
@@ -287,6 +287,18 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))]))
 
 
+def text_hash(text: Column) -> Column:
+    """A first id for each text."""
+    return F.xxhash64(text)
+
+
+def shared_hashes(texts: DataFrame) -> list[int]:
+    """First ids that stand for several texts: of n texts, about n * n / 2**65."""
+    second = F.xxhash64("text_sha256")
+    found = texts.groupBy("doc").agg(F.min(second).alias("low"), F.max(second).alias("high"))
+    return [row.doc for row in found.where("low < high").select("doc").collect()]
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: ``doc_id, n_bytes, text_sha256, spans, kept``.
 
@@ -302,9 +314,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * shuffles
     plain = F.coalesce(F.col(text_column), F.lit(""))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(plain).alias("doc"), plain.alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_hash(plain).alias("doc"), plain.alias("text"))
     slim = saved(texts.select("doc_id", "doc", F.octet_length("text").cast("long").alias("n_bytes"),
                               F.sha2("text", 256).alias("text_sha256")), "texts")
+    shared = shared_hashes(slim)
+    if shared:
+        def own_id(sha256: Column) -> Column:
+            return F.when(F.col("doc").isin(shared), F.xxhash64(sha256)).otherwise(F.col("doc"))
+        slim, texts = slim.withColumn("doc", own_id(F.col("text_sha256"))), \
+            texts.withColumn("doc", own_id(F.sha2("text", 256)))
 
     long = texts.where(F.octet_length("text") >= LENGTH)
 

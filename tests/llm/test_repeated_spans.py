@@ -1,6 +1,9 @@
 import hashlib
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from feira.llm import repeated_spans
 
 from tests.llm.conftest import prose
@@ -24,7 +27,10 @@ def removed(texts):
         yield [tuple(s) for s in spans], hashlib.sha256(kept).hexdigest()
 
 
-def test_matches_a_full_count(spark, odd_rows):
+@pytest.mark.parametrize("text_hash", [repeated_spans.text_hash, lambda text: F.length(text).cast("long") % 5],
+                         ids=["usual hash", "hash that many texts share"])
+def test_matches_a_full_count(spark, odd_rows, monkeypatch, text_hash):
+    monkeypatch.setattr(repeated_spans, "text_hash", text_hash)
     passage = prose(50, 80)
     texts = [t for _, t, _ in odd_rows if len(t or "") < 20_000]
     texts += [f"{prose(60 + i, 30)} {passage} {prose(90 + i, 30)}" for i in range(25)]
