@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.plans import staging
+from feira.session import new_run_dir
 from feira.sources.raw import read_table
 
 #: Days within which a customer is to buy again.
@@ -54,16 +55,20 @@ def predict_repurchase(items: DataFrame, cutoff: dt.date | None = None) -> DataF
     the latest purchase, so that the outcome can be checked.  Later purchases are never looked at.  With
     too few customers to learn from, all get the share of those that came back before.
     """
-    bought = items.where("cliente_id is not null and data_item is not null") \
-        .select("cliente_id", F.to_date("data_item").alias("day")).distinct()
+    spark, path = items.sparkSession, new_run_dir(items.sparkSession, "repurchase")
+    items.where("cliente_id is not null and data_item is not null") \
+        .select("cliente_id", F.to_date("data_item").alias("day")).distinct().write.parquet(f"{path}/days")
+    bought = spark.read.parquet(f"{path}/days")
     if cutoff is None:
         latest = bought.agg(F.max("day")).first()[0]
         if latest is None:
             return bought.select("cliente_id", F.lit(None).cast("double").alias("prob_compra"))
         cutoff = latest - dt.timedelta(days=HORIZON)
-    bought = bought.where(F.col("day") <= F.lit(cutoff))
-    lessons = standing(bought, [cutoff - dt.timedelta(days=HORIZON * i) for i in range(1, LESSONS + 1)])
-    now = standing(bought, [cutoff])
+    # Learning goes over the lessons many times, so they are stored as well.
+    standing(bought.where(F.col("day") <= F.lit(cutoff)), [cutoff - dt.timedelta(days=HORIZON * i) for i in range(LESSONS + 1)]) \
+        .write.parquet(f"{path}/standing")
+    known = spark.read.parquet(f"{path}/standing")
+    lessons, now = known.where(F.col("cutoff") < F.lit(cutoff)), known.where(F.col("cutoff") == F.lit(cutoff))
     answers = lessons.agg(F.count_if(F.col("label") == 1).alias("came"), F.count_if(F.col("label") == 0).alias("left")).first()
     if min(answers) < ENOUGH:
         return now.select("cliente_id", F.lit((answers.came + 1) / (sum(answers) + 2)).alias("prob_compra"))

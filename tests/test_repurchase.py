@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from feira.plans import repurchase
 
 ITEMS = "cliente_id bigint, data_item timestamp"
@@ -33,3 +35,17 @@ def test_few_customers_share_one_chance(spark):
     found = repurchase.predict_repurchase(items(spark, [(1, 0), (1, 100), (2, 10), (3, 200)])).collect()
     assert {r.cliente_id for r in found} == {1, 2} and len({r.prob_compra for r in found}) == 1
     assert repurchase.predict_repurchase(items(spark, [])).count() == 0
+
+
+def test_items_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(customer):
+        read.add(1)
+        return customer
+
+    rows = [(c, day) for c in range(60) for day in range(c % 7, 500 if c % 2 else 200, 25)]
+    table = items(spark, rows).withColumn("cliente_id", counted.asNondeterministic()("cliente_id"))
+    assert repurchase.predict_repurchase(table).count() == 60
+    assert read.value == len(rows)
