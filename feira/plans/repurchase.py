@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +71,12 @@ def predict_repurchase(items: DataFrame, cutoff: dt.date | None = None) -> DataF
     answers = lessons.agg(F.count_if(F.col("label") == 1).alias("came"), F.count_if(F.col("label") == 0).alias("left")).first()
     if min(answers) < ENOUGH:
         return now.select("cliente_id", F.lit((answers.came + 1) / (sum(answers) + 2)).alias("prob_compra"))
-    features = VectorAssembler(inputCols=[c for c in now.columns if c not in ("cliente_id", "cutoff", "label")],
-                               outputCol="features")
+    inputs = [c for c in now.columns if c not in ("cliente_id", "cutoff", "label")]
+    features = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(regParam=1e-3).fit(features.transform(lessons).select("features", "label"))
-    return model.transform(features.transform(now)).select(
-        "cliente_id", F.get(vector_to_array("probability"), 1).alias("prob_compra"))
+    # The model's own formula, so that tasks need its few numbers only, not the model object.
+    odds = sum((F.col(c) * float(w) for c, w in zip(inputs, model.coefficients)), F.lit(model.intercept))
+    return now.select("cliente_id", (1 / (1 + F.exp(-odds))).alias("prob_compra"))
 
 
 def predict_repurchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,9 @@ def test_items_are_read_once(spark):
     table = items(spark, rows).withColumn("cliente_id", counted.asNondeterministic()("cliente_id"))
     assert repurchase.predict_repurchase(table).count() == 60
     assert read.value == len(rows)
+
+
+def test_rating_sends_no_model_to_tasks(spark):
+    rows = [(c, day) for c in range(60) for day in range(c % 7, 500 if c % 2 else 200, 25)]
+    plan = repurchase.predict_repurchase(items(spark, rows))._jdf.queryExecution().toString()
+    assert "EXP" in plan and "UDF" not in plan
