@@ -88,8 +88,8 @@ class UpsertTable:
 
     def _write_base(self, rows: DataFrame, number: int) -> None:
         """Busy partitions spread over tasks, quiet ones share a task, and rows are clustered."""
-        self.bases.write(rows, f"{number:012d}", partition_by=[self.partition],
-                         sort_within=self.cluster_by, max_records_per_file=self.rows_per_file)
+        self.bases.write(rows, f"{number:012d}", partition_by=[self.partition], sort_within=self.cluster_by,
+                         spread_by=self.keys, max_records_per_file=self.rows_per_file)
 
     def _size(self, path: str) -> int:
         fs, jpath = _fs(self.spark, path)

@@ -47,12 +47,17 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, max_records_per_file: int | None = None) -> DataFrame:
-        """Write ``df`` as version ``name`` and return the committed version read back."""
+              sort_within: list[str] | None = None, spread_by: list[str] | None = None,
+              max_records_per_file: int | None = None) -> DataFrame:
+        """Write ``df`` as version ``name`` and return the committed version read back.
+
+        Rows of one partition value are dealt to tasks by ``sort_within`` and then by ``spread_by``;
+        without either, they all go to one task.
+        """
         if partition_by:
             # Range partitioning spreads a large partition value over several tasks.
             width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(width, *(partition_by + (sort_within or [])))
+            df = df.repartitionByRange(width, *dict.fromkeys(partition_by + (sort_within or []) + (spread_by or [])))
         if sort_within:
             df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
         writer = df.write.mode("overwrite")

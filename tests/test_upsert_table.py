@@ -77,3 +77,9 @@ def test_small_batch_is_appended_without_rewriting_the_base(spark):
     table.upsert(spark.createDataFrame([(1, "a", -1, DAYS[1])], SCHEMA))
     assert table.bases.versions() == base and len(table.batches.versions()) == 1
     assert table.read().count() == 200_000 and table.read().where("row = -1").count() == 1
+
+
+def test_rows_of_one_day_are_dealt_to_several_tasks(spark):
+    table = make(spark)
+    table.upsert(spark.createDataFrame([(page, "a", 0, DAYS[0]) for page in range(1000)], SCHEMA))
+    assert len(table.read().inputFiles()) > 4 and table.read().count() == 1000
