@@ -158,3 +158,17 @@ def test_volume_counts_null_ids_updated_across_batches(spark):
     out = items.stream_item_volume(spark, source, new_run_dir(spark, "stream_null_ids"),
                                    max_files_per_trigger=1).collect()
     assert [(r.rows, r.items, r.null_item_ids, r.negative_rows) for r in out] == [(4, 2, 2, 1)]
+
+
+def one_day(spark):
+    """A folder with 1,000 made-up items that all arrive on one day."""
+    source, day = new_run_dir(spark, "src_day"), dt.date(2026, 3, 2)
+    spark.createDataFrame([(i, i, 1, 1, "2026-03-01", 1, 2.5, day, "run") for i in range(1000)], ITENS_PEDIDO) \
+        .write.parquet(source)
+    return source
+
+
+def test_a_large_day_of_items_is_stored_by_several_tasks(spark):
+    root = new_run_dir(spark, "stream_day")
+    assert items.stream_items_upsert(spark, one_day(spark), root).count() == 1000
+    assert len(items.NewestItems(spark, f"{root}/newest").table.read().inputFiles()) > 4
