@@ -11,6 +11,7 @@ from feira.plans import history, marts, staging
 from feira.schemas import CLIENTES, ITENS_PEDIDO, PAGINAS_API
 from feira.session import new_run_dir
 from feira.sources.raw import read_table
+from feira.sources.upsert_table import UpsertTable
 from feira.sources.versions import VersionedTable
 from feira.streaming import customers, items, pages
 
@@ -172,3 +173,10 @@ def test_a_large_day_of_items_is_stored_by_several_tasks(spark):
     root = new_run_dir(spark, "stream_day")
     assert items.stream_items_upsert(spark, one_day(spark), root).count() == 1000
     assert len(items.NewestItems(spark, f"{root}/newest").table.read().inputFiles()) > 4
+
+
+def test_a_large_day_of_counts_is_stored_by_several_tasks(spark):
+    root = new_run_dir(spark, "volume_day")
+    assert [r["items"] for r in items.stream_item_volume(spark, one_day(spark), root).collect()] == [1000]
+    counts = UpsertTable(spark, f"{root}/counts", items.VOLUME_SCHEMA, ["item_id"], "_ingestion_date")
+    assert len(counts.read().inputFiles()) > 4
