@@ -17,7 +17,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from feira._workers import ship_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,8 +109,22 @@ def decode_body(body: str | None) -> dict:
             "non_objects": non_objects}
 
 
-def _decode_batches(batches):
+#: Text decoded at once, in bytes; Python objects take many times the room of their JSON.
+PIECE_BYTES = 1 << 20
+
+
+def _pieces(batches):
+    """Batches cut to about PIECE_BYTES of bodies each; a longer body starts a new piece."""
     for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("body")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype="int64") // PIECE_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
+
+
+def _decode_batches(batches):
+    for batch in _pieces(batches):
         bodies = batch.column("body").to_pylist()
         decoded = pa.array([decode_body(b) for b in bodies], type=_A_DECODED)
         names = [n for n in batch.schema.names if n != "body"]
@@ -183,7 +199,7 @@ def api_page_metrics(pages: DataFrame, fields: Sequence[str] = ("cliente_id", "p
 
 
 def _continued_batches(batches):
-    for batch in batches:
+    for batch in _pieces(batches):
         found = [read_body(b) for b in batch.column("body").to_pylist()]
         more = pa.array([None if doc is None else doc.get("has_next") is True for doc in found], pa.bool_())
         names = [n for n in batch.schema.names if n != "body"]

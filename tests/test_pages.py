@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from feira.sources import api_pages, html_pages
 
 FETCHED = dt.datetime(2026, 3, 9, 6, 0, 0)
@@ -126,3 +128,13 @@ def test_api_orders_keep_literal_prices_and_drop_refetches(spark):
     types = {(r.field, r.type_family): r for r in api_pages.field_type_profile(pages).collect()}
     assert types[("valor_unitario", "number")].n == 4 and types[("valor_unitario", "string")].sample == '"462.99 BRL"'
     assert types[("cliente_id", "string")].mixed and not types[("pedido_id", "integer")].mixed
+
+
+def test_large_batches_of_replies_are_decoded_in_pieces():
+    size = api_pages.PIECE_BYTES
+    bodies = [None, "", "a" * (3 * size), *["b" * (size // 4)] * 30, None]  # made-up text
+    batch = pa.record_batch({"page_id": list(range(len(bodies))), "body": bodies})
+    pieces = list(api_pages._pieces([batch, batch.slice(0, 0)]))
+    assert pa.Table.from_batches(pieces) == pa.Table.from_batches([batch])
+    texts = [[len(b or "") for b in piece.column("body").to_pylist()] for piece in pieces]
+    assert all(sum(t[1:]) <= size for t in texts)
