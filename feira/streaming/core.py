@@ -28,8 +28,13 @@ def run_to_completion(stream: DataFrame, process: Callable[[DataFrame, int], Non
                       checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, checkpointing progress.
 
-    A restart with the same checkpoint resumes after the last committed batch.
+    A restart with the same checkpoint resumes after the last committed batch.  Streams keep no state,
+    so each batch is planned like any other table, by the sizes found on the way.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    def planned(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        process(batch, batch_id)
+
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(planned)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
