@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Tasks that write a partitioned table, as a multiple of the shuffle partitions.
+SORTED_SHARES = 4
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -55,8 +58,8 @@ class VersionedTable:
         without either, they all go to one task.
         """
         if partition_by:
-            # Range partitioning spreads a large partition value over several tasks.
-            width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # Range partitioning spreads a large partition value over several tasks, which sort their rows in memory.
+            width = SORTED_SHARES * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(width, *dict.fromkeys(partition_by + (sort_within or []) + (spread_by or [])))
         if sort_within:
             df = df.sortWithinPartitions(*((partition_by or []) + sort_within))

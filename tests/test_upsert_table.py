@@ -83,3 +83,9 @@ def test_rows_of_one_day_are_dealt_to_several_tasks(spark):
     table = make(spark)
     table.upsert(spark.createDataFrame([(page, "a", 0, DAYS[0]) for page in range(1000)], SCHEMA))
     assert len(table.read().inputFiles()) > 4 and table.read().count() == 1000
+
+
+def test_a_large_table_is_sorted_by_more_tasks_than_there_are_shuffle_partitions(spark):
+    table = make(spark)
+    table.upsert(spark.createDataFrame([(page, "a", 0, DAYS[0]) for page in range(1000)], SCHEMA))
+    assert len(table.read().inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
