@@ -3,5 +3,5 @@
 Sources are folders of Parquet files as the loaders land them (or a single Parquet file, read
 as one batch).  What a batch brings is compared with the stored tables (the newest row per item, the
 latest fetch per API page) and merged into them by idempotent upserts, so a restart that replays the
-last uncommitted batch changes nothing.  Only the load volume keeps counts in Spark's state store.
+last uncommitted batch changes nothing.  Nothing is kept in Spark's state store.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from feira.plans import marts, staging
 from feira.plans.incremental import ITEM_DAY, StagedItems
 from feira.schemas import ITENS_PEDIDO
+from feira.session import FINER
 from feira.sources.upsert_table import UpsertTable
 from feira.sources.versions import VersionedTable
 from feira.streaming.core import run_to_completion, stream_source
@@ -51,29 +52,47 @@ def stream_items_upsert(spark: SparkSession, source: str, root: str,
 VOLUME_SCHEMA = T.StructType([
     T.StructField("_ingestion_date", T.DateType()), T.StructField("_ingestion_run_id", T.StringType()),
     T.StructField("item_id", T.LongType()), T.StructField("n", T.LongType()),
-    T.StructField("negative", T.LongType())])
+    T.StructField("negative", T.LongType()), T.StructField("batch", T.LongType())])
+
+
+def by_item(rows: DataFrame, *more: str) -> DataFrame:
+    """Rows dealt out by item before they are counted.
+
+    Nearly every row has an item of its own, so counting first in the tasks that read the files would
+    hold all their rows in memory and save nothing.
+    """
+    return rows.repartition(FINER * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "item_id", *more)
 
 
 def stream_item_volume(spark: SparkSession, source: str, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rows, distinct items, NULL ids and negative rows per ingestion day and run.
 
-    Counts per (day, run, item_id) are kept in the state store; each batch's updated totals
-    replace their keys in a table partitioned by day, and the summary is an aggregate of it.
+    Each batch adds its counts per (day, run, item_id) to a table partitioned by day; a replayed batch
+    replaces its own.  The summary is an aggregate of that table.
     """
-    table = UpsertTable(spark, f"{root}/counts", VOLUME_SCHEMA,
-                        ["_ingestion_date", "_ingestion_run_id", "item_id"], "_ingestion_date")
-    items = stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger)
+    table = UpsertTable(spark, f"{root}/counts", VOLUME_SCHEMA, ["batch"], "_ingestion_date", cluster_by=["item_id"])
     negative = F.coalesce(F.col("quantidade") < 0, F.lit(False)) | F.coalesce(F.col("valor_unitario") < 0, F.lit(False))
-    counts = (items.groupBy("_ingestion_date", "_ingestion_run_id", "item_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.count_if(negative).alias("negative")))
-    run_to_completion(counts, lambda df, _: table.upsert(df), f"{root}/checkpoint", "update")
+
+    # Rows without an id are dealt out too, and so may have several counts in a batch.
+    share = F.when(F.col("item_id").isNull(), F.pmod(F.xxhash64("pedido_id", "cliente_id", "produto_id"), F.lit(1000)))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts = by_item(batch.withColumn("share", share), "share") \
+            .groupBy("_ingestion_date", "_ingestion_run_id", "item_id", "share") \
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(negative).alias("negative"))
+        table.upsert(counts.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    run_to_completion(stream_source(spark, source, ITENS_PEDIDO, max_files_per_trigger), process, f"{root}/checkpoint")
     return volume_summary(table.read())
 
 
 def volume_summary(counts: DataFrame) -> DataFrame:
-    return (counts.groupBy(F.col("_ingestion_date").alias("ingestion_date"),
-                           F.col("_ingestion_run_id").alias("run_id"))
+    """Totals per day and run of counts that several batches may have of one item."""
+    items = by_item(counts).groupBy("_ingestion_date", "_ingestion_run_id", "item_id") \
+        .agg(F.sum("n").alias("n"), F.sum("negative").alias("negative"))
+    return (items.groupBy(F.col("_ingestion_date").alias("ingestion_date"),
+                          F.col("_ingestion_run_id").alias("run_id"))
             .agg(F.sum("n").alias("rows"), F.count("item_id").alias("items"),
                  F.coalesce(F.sum(F.when(F.col("item_id").isNull(), F.col("n"))), F.lit(0)).alias("null_item_ids"),
                  F.sum("negative").alias("negative_rows")))

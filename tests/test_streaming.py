@@ -11,9 +11,9 @@ from feira.plans import history, marts, staging
 from feira.schemas import CLIENTES, ITENS_PEDIDO, PAGINAS_API
 from feira.session import new_run_dir
 from feira.sources.raw import read_table
-from feira.sources.upsert_table import UpsertTable
+from feira.sources.upsert_table import UpsertTable, path_exists
 from feira.sources.versions import VersionedTable
-from feira.streaming import customers, items, pages
+from feira.streaming import core, customers, items, pages
 
 
 def tables():
@@ -180,3 +180,24 @@ def test_a_large_day_of_counts_is_stored_by_several_tasks(spark):
     assert [r["items"] for r in items.stream_item_volume(spark, one_day(spark), root).collect()] == [1000]
     counts = UpsertTable(spark, f"{root}/counts", items.VOLUME_SCHEMA, ["item_id"], "_ingestion_date")
     assert len(counts.read().inputFiles()) > 4
+
+
+def test_load_volume_keeps_no_counts_in_stream_state(spark):
+    root = new_run_dir(spark, "volume_state")
+    items.stream_item_volume(spark, one_day(spark), root)
+    assert path_exists(spark, f"{root}/checkpoint/commits") and not path_exists(spark, f"{root}/checkpoint/state")
+
+
+def test_an_item_sent_twice_on_a_day_counts_once_in_the_load_volume(spark):
+    source = one_day(spark)
+    spark.read.parquet(source).limit(10).coalesce(1).write.mode("append").parquet(source)
+    out = items.stream_item_volume(spark, source, new_run_dir(spark, "volume_twice"), max_files_per_trigger=5)
+    assert [(r["rows"], r["items"]) for r in out.collect()] == [(1010, 1000)]
+
+
+def test_batches_are_planned_by_the_sizes_found_on_the_way(spark):
+    found = []
+    stream = core.stream_source(spark, one_day(spark), ITENS_PEDIDO)
+    core.run_to_completion(stream, lambda batch, _: found.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")),
+                           new_run_dir(spark, "planned"))
+    assert found == ["true"]
