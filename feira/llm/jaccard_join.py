@@ -345,6 +345,18 @@ def _compare(measure: Measure, every: bool):
 PAIRS = "a bigint, b bigint"
 
 
+def open_values(placed: DataFrame, least: int) -> DataFrame:
+    """(open, n): bucket values shared by ``least`` sets or more that are not all in one component.
+
+    Sets that share one value often share more; of values with the same sets, one is enough.
+    """
+    same_sets = [F.bit_xor(F.xxhash64("set", F.lit(seed))).alias(f"sets_{seed}") for seed in (1, 2)]
+    return placed.groupBy("value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *same_sets) \
+        .where((F.col("low") < F.col("high")) & (F.col("n") >= least)) \
+        .groupBy("n", "sets_1", "sets_2").agg(F.min("value").alias("open")).select("open", "n")
+
+
 def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
     """``row, doc_id, set, n_grams, tie`` of saved ``(row, doc_id, text)``; linked texts have one tie.
 
@@ -368,29 +380,28 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
         return pairs
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The linked ones of some pairs; only these pairs' texts are turned into n-grams.
+        """The linked ones of some saved pairs; only these pairs' texts are turned into n-grams.
 
         The rows to read are saved first: Spark then knows their size before it plans the join, and
         moves no texts while the list is small enough to send around.
         """
-        pairs = saved(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         rows = saved(chosen.join(wanted, "set", "left_semi").select("row"), "rows")
         full = saved(texts.join(rows, "row", "left_semi").select("text")
                      .mapInArrow(_full_sets(measure), "set bigint, grams binary"), "full_sets")
         links = saved(with_both(pairs, full, grams="grams").mapInArrow(_verify(measure), PAIRS), "links")
-        discard(pairs, rows, full)
+        discard(rows, full)
         return links
 
     first = met.where("low < set").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()
-    links = verified(with_both(first, sketches, n="n_grams", sketch="sketch").mapInArrow(_pass(measure), PAIRS))
+    tried = [saved(with_both(first, sketches, n="n_grams", sketch="sketch").mapInArrow(_pass(measure), PAIRS), "pairs")]
+    links, undecided = verified(tried[0]), met
     for every in (False, True):
         ties = components(links)
-        placed = met.join(ties, F.col("set") == F.col("node"), "left") \
+        placed = undecided.join(ties, F.col("set") == F.col("node"), "left") \
             .select("value", "set", F.coalesce("component", "set").alias("component"))
-        open_groups = placed.groupBy(F.col("value").alias("open")).agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")) \
-            .where("least < most and n > 2").select("open", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        # The smallest set of a group has been compared with all others, unless it was left out since.
+        open_groups = open_values(placed, 2 if every else 3).select("open", F.ceil(F.col("n") / BLOCK).alias("blocks"))
         # Every block of a group meets each other one, and itself, in a group of its own.
         own, other = F.col("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
         pairs = placed.join(open_groups, F.col("value") == F.col("open")) \
@@ -400,7 +411,10 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
             .join(sketches, "set").select("group", "between", "block", "set", "component", "n_grams", "sketch") \
             .repartition(shuffles, "group").sortWithinPartitions("group") \
             .mapInArrow(_compare(measure, every), PAIRS).distinct()
-        more = verified(pairs)
+        tried.append(saved(pairs, "pairs"))
+        more = verified(tried[-1])
+        # A set that named no nearest one has no pair that passes, and later steps leave it out.
+        undecided = met.join(tried[-1].select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
         all_links = saved(links.unionByName(more).distinct(), "links")
         discard(links, more)
         links = all_links
@@ -408,7 +422,7 @@ def _tied(texts: DataFrame, measure: Measure) -> DataFrame:
     ties = components(links)
     owners = saved(slim.join(ties, F.col("set") == F.col("node"), "left").select(
         "row", "doc_id", "set", "n_grams", F.coalesce("component", "set").alias("tie")), "owners")
-    discard(slim, met, chosen, sketches, links)
+    discard(slim, met, chosen, sketches, links, *tried)
     return owners
 
 

@@ -80,3 +80,11 @@ def test_rows_with_missing_or_equal_ids_are_told_apart(spark, odd_docs):
     kept = [(r.doc_id, r.text) for r in jaccard_join.keep_one_of_each(docs).collect()]
     assert len(kept) == 5 and {(1, one), (2, other), (None, "alone"), (3, "")} < {*kept}
     assert len({*kept} & {(None, two), (None, two + " more")}) == 1
+
+
+def test_values_shared_by_the_same_sets_are_compared_once(spark):
+    groups = {1: (10, 11, 12), 2: (10, 11, 12), 3: (10, 11, 13), 4: (10, 12), 5: (14, 15, 16)}
+    rows = [(value, s, min(s, 14)) for value, sets in groups.items() for s in sets]
+    placed = spark.createDataFrame(rows, "value bigint, set bigint, component bigint")
+    assert sorted(map(tuple, jaccard_join.open_values(placed, 3).collect())) == [(1, 3), (3, 3)]
+    assert sorted(map(tuple, jaccard_join.open_values(placed, 2).collect())) == [(1, 3), (3, 3), (4, 2)]
